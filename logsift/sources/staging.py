@@ -42,7 +42,8 @@ def with_line_numbers(scan: DataFrame, root: str) -> DataFrame:
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return raw.join(splits.drop("_n"), ["_uri", "_block"]).select(
         _relative(F.col("_uri"), root).alias("file_path"),
-        F.col("_mtime").cast("timestamp_ntz").alias("file_mtime"),
+        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_mtime")), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+        .alias("file_mtime"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
@@ -69,6 +70,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         .select(
             _relative(F.col("path"), path).alias("file_path"),
             F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("modificationTime")),
+                            F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("last_modified"),
         )
     )
