@@ -51,7 +51,8 @@ def line_items(clean: Column) -> Column:
             (i + 1).alias("pos"), F.to_json(x).alias("record"), F.lit(None).cast("string").alias("reason")
         ),
     )
-    single = F.array(F.struct(F.lit(1).alias("pos"), F.to_json(variant).alias("record"), F.lit(None).cast("string").alias("reason")))
+    # a single record keeps its text exactly; array elements are re-serialised from the parsed value
+    single = F.array(F.struct(F.lit(1).alias("pos"), clean.alias("record"), F.lit(None).cast("string").alias("reason")))
     reject = F.array(F.struct(F.lit(1).alias("pos"), F.lit(None).cast("string").alias("record"), reason.alias("reason")))
     return (
         F.when(clean == "", F.array().cast(ITEM_TYPE))

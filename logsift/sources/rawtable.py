@@ -24,6 +24,10 @@ _DATA_SCHEMA = (
     "ingest_ts timestamp_ntz, filename string, row_number bigint, text string, reason string, "
     "file_mtime timestamp_ntz, batch_id bigint, kind string"
 )
+_BATCH_SCHEMA = (
+    "ingest_ts timestamp_ntz, filename string, row_number bigint, text string, reason string, "
+    "file_mtime timestamp_ntz, kind string"
+)
 _FILES_SCHEMA = "file_path string, file_mtime timestamp_ntz, records bigint, rejects bigint, batch_id bigint"
 
 
@@ -69,7 +73,7 @@ class RawTable:
         )
         data.write.mode("overwrite").partitionBy("kind").parquet(f"{self.root}/data/batch_id={batch_id}")
         # the file log is summed from what was written, so the parse runs once
-        written = self.spark.read.parquet(f"{self.root}/data/batch_id={batch_id}")
+        written = self.spark.read.schema(_BATCH_SCHEMA).parquet(f"{self.root}/data/batch_id={batch_id}")
         written.groupBy(F.col("filename").alias("file_path"), "file_mtime").agg(
             F.count(F.when(F.col("kind") == "record", 1)).alias("records"),
             F.count(F.when(F.col("kind") == "reject", 1)).alias("rejects"),
