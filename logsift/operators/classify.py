@@ -36,10 +36,9 @@ CLASSIFY_COLUMNS = ["event", "http_status", "uri", "sourcetype", "action", "seve
 
 def load_rules(rules: DataFrame) -> list[tuple]:
     """Rules sorted by priority as (keyword, http_status, label) tuples."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} rules exceed the limit of {MAX_RULES} for a compiled rule list")
-    rows = rules.select("priority", "keyword", "http_status", "label").orderBy("priority").collect()
+    rows = rules.select("priority", "keyword", "http_status", "label").orderBy("priority").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} rules; a compiled rule list is limited to that many")
     return [(r["keyword"], r["http_status"], r["label"]) for r in rows]
 
 

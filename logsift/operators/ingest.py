@@ -63,19 +63,24 @@ def line_items(clean: Column) -> Column:
     )
 
 
-def number_items(lines: DataFrame, chunk_span: int = 4096) -> DataFrame:
-    """Lines of counted file versions -> one row per record or reject.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Clean and parse each line once: ``file_path, file_mtime, line_no, clean, items``."""
+    return lines.select(
+        "file_path", "file_mtime", "line_no", clean_line(F.col("line")).alias("clean")
+    ).withColumn("items", line_items(F.col("clean")))
+
+
+def number_parsed(parsed: DataFrame, chunk_span: int = 4096) -> DataFrame:
+    """Parsed lines -> one row per record or reject, numbered per file.
 
-    Input columns: ``file_path, file_mtime, line_no, line``.  Output columns:
-    ``filename, file_mtime, row_number, text, reason`` where ``text`` is the
-    record's JSON text, or the cleaned line for a reject (``reason`` set).
+    Output columns: ``filename, file_mtime, row_number, text, reason`` where
+    ``text`` is the record's JSON text, or the cleaned line for a reject
+    (``reason`` set).  ``parsed`` is read twice (chunk totals and rows), so
+    callers loading large batches persist it first.
     """
     from logsift.operators.sequence import running_offsets
 
-    cleaned = lines.select(
-        "file_path", "file_mtime", "line_no", clean_line(F.col("line")).alias("clean")
-    ).withColumn("items", line_items(F.col("clean")))
-    numbered = running_offsets(cleaned, ["file_path"], "line_no", F.size("items"), "offset", chunk_span)
+    numbered = running_offsets(parsed, ["file_path"], "line_no", F.size("items"), "offset", chunk_span)
     exploded = numbered.select("file_path", "file_mtime", "offset", "clean", F.explode("items").alias("it"))
     return exploded.select(
         F.col("file_path").alias("filename"),
@@ -86,6 +91,11 @@ def number_items(lines: DataFrame, chunk_span: int = 4096) -> DataFrame:
     )
 
 
+def number_items(lines: DataFrame, chunk_span: int = 4096) -> DataFrame:
+    """Lines of counted file versions (``file_path, file_mtime, line_no, line``) -> numbered records and rejects."""
+    return number_parsed(parse_lines(lines), chunk_span)
+
+
 def unwrap_outer_arrays(lines: DataFrame) -> DataFrame:
     """Every version of every file: one row per record, with its position in the line.
 

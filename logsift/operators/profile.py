@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsift.config import ensure_checkpoint_dir
+
 
 def _json_type(v):
     scalar = F.upper(F.schema_of_variant(v))
@@ -26,8 +28,10 @@ def _json_type(v):
 
 
 def raw_schema_profile(raw: DataFrame, max_depth: int = 64) -> DataFrame:
+    ensure_checkpoint_dir(raw.sparkSession)
     rows = raw.select(F.monotonically_increasing_id().alias("_rid"), F.try_parse_json(F.col("raw")).alias("v"))
     invalid = rows.where(F.col("v").isNull()).select("_rid", F.lit("$").alias("path"), F.lit("invalid").alias("json_type"))
+    rows = rows.checkpoint(eager=True)
     level = rows.where(F.col("v").isNotNull()).select("_rid", F.lit("$").alias("path"), "v")
     found = [invalid]
     for _ in range(max_depth):
@@ -40,7 +44,8 @@ def raw_schema_profile(raw: DataFrame, max_depth: int = 64) -> DataFrame:
             "_rid", F.concat(F.col("path"), F.lit("[*]")).alias("path"),
             F.explode(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("v"),
         )
-        level = members.unionByName(elements)
+        # each level is saved so deeper levels and the final count do not re-parse the records
+        level = members.unionByName(elements).checkpoint(eager=True)
         if level.limit(1).count() == 0:
             break
     allnodes = found[0]

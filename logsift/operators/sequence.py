@@ -27,8 +27,12 @@ def running_offsets(
     ``order_col`` must be a whole number unique within the group; rows are
     chunked by ``order_col div chunk_span``.  Group columns must not be NULL.
     """
-    chunked = df.withColumn("_w", weight.cast("bigint")).withColumn(
-        "_chunk", F.floor(F.col(order_col) / F.lit(chunk_span)).cast("bigint")
+    # one shuffle by (group, chunk) feeds both the chunk totals and the final window,
+    # so whatever computes the rows (parsing, say) runs once
+    chunked = (
+        df.withColumn("_w", weight.cast("bigint"))
+        .withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk_span)).cast("bigint"))
+        .repartition(*group_cols, "_chunk")
     )
     totals = chunked.groupBy(*group_cols, "_chunk").agg(F.sum("_w").alias("_chunk_w"))
     before = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

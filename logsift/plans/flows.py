@@ -69,7 +69,7 @@ def load_lines(table: RawTable, lines: DataFrame, now: dt.datetime | None = None
     firsts = ingest.first_versions(lines)
     new = firsts.join(table.file_log().select("file_path"), "file_path", "left_anti")
     batch_id = table.next_batch_id()
-    table.write_batch(ingest.number_items(new), batch_id, utc_now_literal(now))
+    table.load_lines(new, batch_id, utc_now_literal(now))
     return batch_id
 
 

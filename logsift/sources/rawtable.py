@@ -64,6 +64,23 @@ class RawTable:
         last = self.file_log().agg(F.max("batch_id")).first()[0]
         return 0 if last is None else int(last) + 1
 
+    def load_lines(self, lines: DataFrame, batch_id: int, ingest_ts) -> None:
+        """Parse, number and write one batch of staged lines (all from counted file versions).
+
+        The parsed lines are persisted for the duration of the write, so each
+        line is parsed once although numbering reads it twice; if an executor
+        is lost its part is recomputed from the input.
+        """
+        from pyspark import StorageLevel
+
+        from logsift.operators import ingest
+
+        parsed = ingest.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.write_batch(ingest.number_parsed(parsed), batch_id, ingest_ts)
+        finally:
+            parsed.unpersist()
+
     def write_batch(self, items: DataFrame, batch_id: int, ingest_ts) -> None:
         """Write one batch of numbered items (``operators.ingest.number_items`` output)."""
         data = items.select(

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.operators import ingest
 from logsift.sources import staging
 from logsift.sources.rawtable import RawTable
 from logsift.streaming.common import run_available
@@ -43,7 +42,7 @@ class IngestStream:
         from logsift.plans.flows import utc_now_literal
 
         lines = staging.with_line_numbers(batch, self.staging_root)
-        self.table.write_batch(ingest.number_items(lines), batch_id, utc_now_literal(now))
+        self.table.load_lines(lines, batch_id, utc_now_literal(now))
 
     def refresh(self) -> None:
         run_available(self._stream().writeStream.foreachBatch(self._load_batch), self.checkpoint)
