@@ -75,6 +75,17 @@ def staged_json_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated
 
 
+def generate_events(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Synthetic source rows as many as ``source_events`` holds, over the day before its latest event."""
+    from logsift.operators.generate import generate_events as generate
+
+    stats = _t(spark, tables_dir, "source_events").agg(F.count(F.lit(1)).alias("n"), F.max("time_epoch").alias("t")).first()
+    import datetime as dt
+
+    latest = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(stats["t"] or 0))
+    return generate(spark, int(stats["n"]), seed, latest)
+
+
 # ---- raw table reports ----------------------------------------------------------
 
 def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,3 +86,20 @@ def test_envelope_round_trip_keeps_values_and_drops_nulls(spark):
     assert back == direct
     empty = spark.createDataFrame([(None,) * 14], SOURCE_SCHEMA)
     assert envelopes(empty).first()[0] == '{"fields":{}}'
+
+
+def test_generator_is_repeatable_and_reaches_both_range_ends(spark):
+    from logsift.operators.generate import generate_events, INDEX_NAMES
+
+    now = dt.datetime(2026, 3, 1)
+    a = generate_events(spark, 4000, seed=5, now=now)
+    b = generate_events(spark.range(1).sparkSession, 4000, seed=5, now=now).repartition(7)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    stats = a.agg(F.min("bytes_out"), F.max("bytes_out"), F.countDistinct("index_name"), F.min("time_epoch"),
+                  F.max("time_epoch"), F.count(F.when(F.col("http_status") == 200, 1))).first()
+    assert stats[2] == len(INDEX_NAMES)
+    assert 200 <= stats[0] and stats[1] <= 50000
+    now_s = int((now - dt.datetime(1970, 1, 1)).total_seconds())
+    assert Decimal(now_s - 86400) <= stats[3] and stats[4] <= Decimal(now_s) + Decimal("0.999")
+    assert 0.6 < stats[5] / 4000 < 0.8
+    assert a.schema == generate_events(spark, 1, seed=6, now=now).schema
