@@ -29,33 +29,42 @@ def utc_now_literal(now: dt.datetime | None = None):
 # ---- export ------------------------------------------------------------------
 
 def with_row_ids(source: DataFrame) -> DataFrame:
-    """Source rows with a stable ``_id``, saved to the checkpoint folder so every later use agrees."""
+    """Source rows with a stable ``_id``, saved to the checkpoint folder so every later use agrees.
+
+    ``_id`` is ``monotonically_increasing_id``: the partition index in the
+    upper bits and the row's position within the partition in the lower 33.
+    """
     ensure_checkpoint_dir(source.sparkSession)
     return source.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
-def export_envelopes(source: DataFrame, path: str, shards: int | None = None) -> DataFrame:
-    """Write one envelope per line under ``path``, replacing earlier output.
+_POSITION_BITS = 33
+
+
+def export_envelopes(source: DataFrame, path: str) -> None:
+    """Write one envelope per line under ``path``, replacing earlier output; no shuffle."""
+    source.select(envelope_json().alias("value")).write.mode("overwrite").text(path)
+
 
-    Rows need an ``_id`` column (``with_row_ids``).  Rows go to ``shards``
-    folders ``shard=s`` by ``_id mod shards``, one file each, in ``_id``
-    order, so a record's lineage (shard, line) identifies its source row.
-    Returns the ids with their expected (``_shard``, ``line_no``).
+def export_envelopes_with_ids(ided: DataFrame, path: str) -> DataFrame:
+    """Export rows that carry ``_id`` (``with_row_ids``) so lineage identifies each source row.
+
+    Each saved partition becomes one file under ``shard=<partition>``, in
+    ``_id`` order, so a record's (shard, line) is (``_id >> 33``,
+    ``(_id & (2^33 - 1)) + 1``).  Sorting is within each task; nothing is
+    shuffled.  Returns ``_id, _shard, line_no``.
     """
-    spark = source.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = source.withColumn("shard", F.pmod(F.col("_id"), F.lit(shards)))
+    shard = F.shiftright(F.col("_id"), _POSITION_BITS)
     (
-        keyed.repartition(shards, "shard")
+        ided.withColumn("shard", shard)
         .sortWithinPartitions("shard", "_id")
         .select("shard", envelope_json().alias("value"))
         .write.mode("overwrite")
         .partitionBy("shard")
         .text(path)
     )
-    keyed = keyed.withColumnRenamed("shard", "_shard")
-    by_shard = Window.partitionBy("_shard").orderBy("_id")
-    return keyed.select("_id", "_shard", F.row_number().over(by_shard).cast("bigint").alias("line_no"))
+    position = F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return ided.select("_id", shard.alias("_shard"), (position + 1).alias("line_no"))
 
 
 def shard_of(filename_col) -> DataFrame:
@@ -92,25 +101,21 @@ def check_same_count(expected: DataFrame, actual: DataFrame, what: str) -> None:
         raise RuntimeError(f"{what}: {n_actual} rows written, {n_expected} expected")
 
 
-def source_to_curated_via_json(source: DataFrame, work: str) -> tuple[DataFrame, DataFrame, RawTable]:
-    """Source rows -> JSON envelope files -> raw table with lineage -> curated table.
-
-    Returns (curated table, id map of the export, raw table).
-    """
+def source_to_curated_via_json(source: DataFrame, work: str) -> tuple[DataFrame, RawTable]:
+    """Source rows -> JSON envelope files -> raw table with lineage -> curated table."""
     spark = source.sparkSession
-    ided = with_row_ids(source)
-    ids = export_envelopes(ided, f"{work}/stage")
+    export_envelopes(source, f"{work}/stage")
     table = RawTable(spark, f"{work}/raw")
     load_folder(spark, table, f"{work}/stage")
     curated = write_curated(table.records(), f"{work}/curated")
-    return curated, ids, table
+    return curated, table
 
 
 def envelope_round_trip(source: DataFrame, work: str) -> DataFrame:
     """Export, reload and curate every source row, then compare it with its own source row."""
     spark = source.sparkSession
     ided = with_row_ids(source)
-    ids = export_envelopes(ided, f"{work}/stage")
+    ids = export_envelopes_with_ids(ided, f"{work}/stage")
     table = RawTable(spark, f"{work}/raw")
     load_folder(spark, table, f"{work}/stage")
     back = curate_records(table.records(), keep=["filename", "row_number"]).withColumn(
@@ -149,9 +154,9 @@ def replace_then_append(spark: SparkSession, first: DataFrame, second: DataFrame
 
 def write_daily_partitions(curated: DataFrame, path: str) -> None:
     """Write rows under ``event_date=`` folders; only the dates in this batch are replaced."""
+    # no shuffle: each task writes the days it holds, so a busy day is spread over many tasks
     (
         curated.withColumn("event_date", F.col("event_ts").cast("date"))
-        .repartition("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -30,11 +30,8 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def export_envelopes_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every source row as a JSON envelope line; return the lines read back from the files."""
     work = new_run_dir(spark, "export_envelopes_json")
-    ided = flows.with_row_ids(_t(spark, tables_dir, "source_events"))
-    flows.export_envelopes(ided, f"{work}/envelopes")
-    return spark.read.option("recursiveFileLookup", "true").text(f"{work}/envelopes").select(
-        F.col("value").alias("envelope")
-    )
+    flows.export_envelopes(_t(spark, tables_dir, "source_events"), f"{work}/envelopes")
+    return spark.read.text(f"{work}/envelopes").select(F.col("value").alias("envelope"))
 
 
 def stage_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +168,7 @@ def dedupe_curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_status_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows -> JSON envelope files -> raw table -> curated table -> hourly suspicious statuses."""
     source = _t(spark, tables_dir, "source_events")
-    curated, _, _ = flows.source_to_curated_via_json(source, new_run_dir(spark, "end_to_end_status_trend"))
+    curated, _ = flows.source_to_curated_via_json(source, new_run_dir(spark, "end_to_end_status_trend"))
     flows.check_same_count(source, curated, "curated table")
     return reports.suspicious_status_trend(curated)
 

@@ -91,12 +91,16 @@ def brute_force_stream(spark: SparkSession, curated_path: str, out_root: str, wi
         "src_ip", timefn.floor_ntz(F.col("event_ts"), window_seconds).alias("window_start"), "user_name"
     ).agg(F.count(F.lit(1)).alias("cnt"))
     counts_root, alerts_root = f"{out_root}/counts", f"{out_root}/alerts"
-    counts_schema = "src_ip string, window_start timestamp_ntz, user_name string, cnt bigint"
+    counts_schema = "src_ip string, window_start timestamp_ntz, user_name string, cnt bigint, day date"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_root, batch_id)
-        touched = batch.select("src_ip", "window_start").distinct()
-        published = read_batches(spark, counts_root, counts_schema).join(touched, ["src_ip", "window_start"], "left_semi")
+        # counts are kept by window day, so re-reading a touched window only scans its day
+        batch = batch.withColumn("day", F.col("window_start").cast("date"))
+        write_batch(batch, counts_root, batch_id, partition_by=["day"])
+        written = spark.read.schema(counts_schema).parquet(f"{counts_root}/batch_id={batch_id}")
+        touched = written.select("day", "src_ip", "window_start").distinct()
+        published = read_batches(spark, counts_root, counts_schema).join(
+            touched, ["day", "src_ip", "window_start"], "left_semi")
         current = latest_per_key(published, ["src_ip", "window_start", "user_name"], ["cnt"])
         alerts = current.groupBy("src_ip", "window_start").agg(
             F.sum("cnt").alias("failures"), F.count("user_name").alias("distinct_users")
