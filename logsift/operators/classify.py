@@ -73,8 +73,10 @@ def classify_with_model(
     """Label rows with a caller's zero-shot model over the classifier text.
 
     ``model(texts, labels)`` returns one label per text.  It is called once per
-    Arrow batch on the executors.  Answers outside ``labels`` become NULL, and
-    a NULL text gets a NULL label without calling the model.
+    Arrow batch on the executors, and only on distinct texts: texts are
+    de-duplicated with a map-side combine first and the answers are joined
+    back, so a repeated message costs one model call.  Answers outside
+    ``labels`` become NULL, and a NULL text gets a NULL label without a call.
     """
     import pandas as pd
 
@@ -82,14 +84,16 @@ def classify_with_model(
 
     @F.pandas_udf("string")
     def _apply(texts: pd.Series) -> pd.Series:
-        mask = texts.notna()
-        result = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-        if mask.any():
-            answers = list(model(texts[mask].tolist(), allowed))
-            result[mask] = [a if a in allowed else None for a in answers]
-        return result
-
-    return events.withColumn(out, _apply(classifier_text()))
+        answers = list(model(texts.tolist(), allowed))
+        return pd.Series([a if a in allowed else None for a in answers], index=texts.index, dtype=object)
+
+    with_text = events.withColumn("_text", classifier_text())
+    answers = (
+        with_text.where(F.col("_text").isNotNull())
+        .select("_text").distinct()
+        .withColumn(out, _apply(F.col("_text")))
+    )
+    return with_text.join(answers, "_text", "left").drop("_text")
 
 
 def keyword_model(rule_list: Sequence[tuple]) -> Callable[[list[str], list[str]], list[str | None]]:
