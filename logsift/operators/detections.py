@@ -247,11 +247,11 @@ def suspicious_uri_requests(curated: DataFrame, patterns=URI_ATTACK_PATTERNS) ->
     )
 
 
-def user_sessions(curated: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 86400) -> DataFrame:
+def user_sessions(curated: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Sessions per account, split where the gap to the previous event exceeds ``gap_seconds``.
 
-    Rows are split into (user, time bucket) parts so no window sees a whole
-    account.  The first row of a bucket looks back to the last event of the
+    Rows are split into (user, hour) parts so no window sees a whole
+    account, even one holding a large share of all events.  The first row of a bucket looks back to the last event of the
     user's previous non-empty bucket (a small per-bucket table); session starts
     carried across buckets come from the same table.
     """

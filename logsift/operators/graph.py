@@ -3,7 +3,8 @@
 Accounts and addresses are vertices; an edge joins an account to each address
 it used.  Labels start as the account's own name and spread as minimums:
 each address takes the smallest label of its accounts, then each account the
-smallest label of its addresses, until no label changes.  Every round is a
+smallest label of its addresses, and then the label of its label (pointer
+jumping, so long chains shrink by half each round), until no label changes.  Every round is a
 pair of joins and grouped minimums over the distinct edges (map-side combined,
 so a scanner address with thousands of accounts is not one task), and the
 labels are checkpointed to the shared checkpoint folder each round to keep
@@ -30,8 +31,12 @@ def user_ip_components(curated: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select("user_name", F.col("user_name").alias("label")).distinct()
     for _ in range(max_rounds):
         ip_label = edges.join(labels, "user_name").groupBy("src_ip").agg(F.min("label").alias("label"))
-        new_labels = edges.join(ip_label, "src_ip").groupBy("user_name").agg(F.min("label").alias("label"))
-        new_labels = new_labels.checkpoint(eager=True)
+        spread = edges.join(ip_label, "src_ip").groupBy("user_name").agg(F.min("label").alias("label"))
+        # pointer jumping: a label is itself an account, so take its label too; chains halve each round
+        hop = spread.select(F.col("user_name").alias("_l"), F.col("label").alias("_ll"))
+        new_labels = spread.join(hop, spread["label"] == hop["_l"], "left").select(
+            "user_name", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
+        ).checkpoint(eager=True)
         changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "user_name").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -153,3 +153,35 @@ def test_trained_classifier_reaches_held_out_accuracy(spark):
     rows = jobs.threat_classifier_train_eval(spark, tables("sf0.01")).collect()
     assert rows and all(r.predicted in labels for r in rows)
     assert sum(r.predicted == r.label for r in rows) >= 0.85 * len(rows)
+
+
+def test_components_on_a_long_chain(spark):
+    # made-up chain u000 - 10.0.0.0 - u001 - 10.0.0.1 - ... : one component, found in few rounds
+    rows = []
+    for i in range(300):
+        rows.append((f"u{i:03d}", f"10.0.{i // 250}.{i % 250}"))
+        rows.append((f"u{i + 1:03d}", f"10.0.{i // 250}.{i % 250}"))
+    df = spark.createDataFrame(rows, "user_name string, src_ip string")
+    got = {r.user_name: (r.component_id, r.users, r.ips) for r in graph.user_ip_components(df).collect()}
+    assert set(got.values()) == {("u000", 301, 300)} and len(got) == 301
+
+
+def test_sessions_cross_hour_buckets_and_split_on_gaps(spark):
+    import datetime as dt
+
+    from logsift.operators.detections import user_sessions
+
+    base = dt.datetime(2026, 3, 1, 0, 50)
+    # made-up activity: a 5-hour session of events every 20 minutes, a gap of exactly 30 minutes
+    # (same session), then a 31-minute gap (new session); a second account with a repeated time
+    times = [base + dt.timedelta(minutes=20 * i) for i in range(16)]
+    times += [times[-1] + dt.timedelta(minutes=30), times[-1] + dt.timedelta(minutes=61)]
+    rows = [("alice", t, f"ip{i % 3}") for i, t in enumerate(times)]
+    rows += [("bob", base, "x"), ("bob", base, "y"), ("-", base, "z"), (None, base, "z")]
+    df = spark.createDataFrame(rows, "user_name string, event_ts timestamp_ntz, src_ip string")
+    got = sorted(tuple(r) for r in user_sessions(df).collect())
+    assert got == [
+        ("alice", times[0], times[16], 17, 3),
+        ("alice", times[17], times[17], 1, 1),
+        ("bob", base, base, 2, 2),
+    ]
