@@ -32,12 +32,13 @@ def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def run_available(query_builder, checkpoint: str) -> None:
-    """Process everything available now and block until done (a refresh)."""
+def run_available(query_builder, checkpoint: str):
+    """Process everything available now and block until done (a refresh); returns the query."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
 
 
 def ddl(schema) -> str:

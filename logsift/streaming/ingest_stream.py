@@ -26,6 +26,7 @@ class IngestStream:
         self.table = RawTable(spark, table_root)
         self.checkpoint = table_root.rstrip("/") + "/_checkpoint"
         self.max_files = max_files_per_batch
+        self.last_progress = None
 
     def _stream(self) -> DataFrame:
         return (
@@ -44,8 +45,11 @@ class IngestStream:
         lines = staging.with_line_numbers(batch, self.staging_root)
         self.table.load_lines(lines, batch_id, utc_now_literal(now))
 
-    def refresh(self) -> None:
-        run_available(self._stream().writeStream.foreachBatch(self._load_batch), self.checkpoint)
+    def refresh(self) -> dict | None:
+        """Load the files that arrived since the last refresh; returns the stream's last progress report."""
+        query = run_available(self._stream().writeStream.foreachBatch(self._load_batch), self.checkpoint)
+        self.last_progress = query.lastProgress
+        return self.last_progress
 
     def records(self) -> DataFrame:
         return self.table.records()
