@@ -32,10 +32,24 @@ def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def run_available(query_builder, checkpoint: str):
-    """Process everything available now and block until done (a refresh); returns the query."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def run_available(query_builder, checkpoint: str, spark: SparkSession | None = None,
+                  state_partitions: int | None = None):
+    """Process everything available now and block until done (a refresh); returns the query.
+
+    ``state_partitions`` sets the number of state-store partitions of a
+    stateful query.  It only takes effect when the checkpoint is new; later
+    runs keep the number recorded there.
+    """
+    previous = None
+    if state_partitions and spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     if query.exception() is not None:
         raise query.exception()
     return query

@@ -43,22 +43,23 @@ def curate_stream(spark: SparkSession, raw_path: str, out_root: str, max_files:
     return read_batches(spark, rows_root, ddl(CURATED_SCHEMA)).drop("batch_id")
 
 
-def _publish_updates(aggregated: DataFrame, out_root: str, transform=None) -> None:
+def _publish_updates(aggregated: DataFrame, out_root: str, state_partitions: int | None) -> None:
     updates_root = f"{out_root}/updates"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch, batch_id) if transform else batch, updates_root, batch_id)
+        write_batch(batch, updates_root, batch_id)
 
-    run_available(aggregated.writeStream.outputMode("update").foreachBatch(each), f"{out_root}/_checkpoint")
+    run_available(aggregated.writeStream.outputMode("update").foreachBatch(each), f"{out_root}/_checkpoint",
+                  aggregated.sparkSession, state_partitions)
 
 
 def status_window_stream(spark: SparkSession, curated_path: str, out_root: str, window_seconds: int = 300,
-                         max_files: int = 1) -> DataFrame:
+                         max_files: int = 1, state_partitions: int | None = None) -> DataFrame:
     rows = _source(spark, curated_path, CURATED_SCHEMA, max_files).where(F.col("event_ts").isNotNull())
     counts = rows.groupBy(timefn.floor_ntz(F.col("event_ts"), window_seconds).alias("window_start"), "http_status").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    _publish_updates(counts, out_root)
+    _publish_updates(counts, out_root, state_partitions)
     updates = read_batches(spark, f"{out_root}/updates", "window_start timestamp_ntz, http_status bigint, cnt bigint")
     current = latest_per_key(updates, ["window_start", "http_status"], ["cnt"])
     return current.select(
@@ -67,16 +68,17 @@ def status_window_stream(spark: SparkSession, curated_path: str, out_root: str,
 
 
 def threat_mix_stream(spark: SparkSession, curated_path: str, rules: list[tuple], out_root: str,
-                      max_files: int = 1) -> DataFrame:
+                      max_files: int = 1, state_partitions: int | None = 4) -> DataFrame:
+    """Running counts per label; a handful of labels needs only a few state partitions."""
     rows = _source(spark, curated_path, CURATED_SCHEMA, max_files)
     counts = rows.groupBy(rule_label(rules).alias("label")).agg(F.count(F.lit(1)).alias("cnt"))
-    _publish_updates(counts, out_root)
+    _publish_updates(counts, out_root, state_partitions)
     updates = read_batches(spark, f"{out_root}/updates", "label string, cnt bigint")
     return latest_per_key(updates, ["label"], ["cnt"])
 
 
 def brute_force_stream(spark: SparkSession, curated_path: str, out_root: str, window_seconds: int = 600,
-                       threshold: int = 20, max_files: int = 1) -> DataFrame:
+                       threshold: int = 20, max_files: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Alerts for addresses with ``threshold`` failed authentications (401) in a window.
 
     State is kept per (address, window, account), so even a window with a
@@ -107,7 +109,8 @@ def brute_force_stream(spark: SparkSession, curated_path: str, out_root: str, wi
         ).where(F.col("failures") >= threshold)
         write_batch(alerts, alerts_root, batch_id)
 
-    run_available(per_user.writeStream.outputMode("update").foreachBatch(each), f"{out_root}/_checkpoint")
+    run_available(per_user.writeStream.outputMode("update").foreachBatch(each), f"{out_root}/_checkpoint",
+                  spark, state_partitions)
     alerts = read_batches(spark, alerts_root,
                           "src_ip string, window_start timestamp_ntz, failures bigint, distinct_users bigint")
     current = latest_per_key(alerts, ["src_ip", "window_start"], ["failures", "distinct_users"])
