@@ -39,3 +39,36 @@ def curate_source(source: DataFrame) -> DataFrame:
     return source.select(
         timefn.epoch_to_event_ts(F.col("time_epoch")).alias("event_ts"), *CURATED_COLUMNS[1:]
     )
+
+
+def curate_sql(raw: str = "raw") -> str:
+    """DuckDB select list that curates the JSON text in column ``raw`` by the same rules."""
+    def text(path: str) -> str:
+        return f"CASE WHEN json_valid({raw}) THEN json_extract_string({raw}, '{path}') END"
+
+    def number(path: str) -> str:
+        return f"CAST(TRY_CAST({text(path)} AS DECIMAL(10,0)) AS BIGINT)"
+
+    cols = [f"make_timestamp({number(TIME_PATH)} * 1000000) AS event_ts"]
+    for name, path, kind in ENVELOPE_PATHS:
+        cols.append(f"{number(path) if kind == 'number' else text(path)} AS {name}")
+    return ",\n       ".join(cols)
+
+
+CURATE_RAW_EVENTS_SQL = f"SELECT {curate_sql()}\nFROM raw_events"
+
+VARIANT_PATH_EXTRACT_SQL = """
+SELECT filename, row_number,
+       CAST(TRY_CAST(CASE WHEN json_valid(raw) THEN json_extract_string(raw, '$.fields.http_status') END
+                     AS DECIMAL(10,0)) AS BIGINT) AS value
+FROM raw_events
+"""
+
+INCREMENTAL_CURATE_UPSERT_SQL = f"""
+WITH best AS (
+  SELECT filename, row_number, max(ingest_ts) AS ingest_ts,
+         arg_max(raw, (ingest_ts, raw)) AS raw
+  FROM raw_events GROUP BY filename, row_number)
+SELECT filename, row_number, ingest_ts, {curate_sql()}
+FROM best
+"""

@@ -169,3 +169,22 @@ def read_daily_partitions(spark: SparkSession, path: str) -> DataFrame:
 
     schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField("event_date", T.DateType(), True)])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+REPLACE_AND_APPEND_CURATED_SQL = """
+SELECT * FROM curated_events
+UNION ALL
+SELECT make_timestamp(CAST(round(time_epoch) AS BIGINT) * 1000000) AS event_ts, index_name, sourcetype, host,
+       source, event, src_ip, user_name, action, http_status, uri, bytes_out, latency_ms, severity
+FROM source_events
+"""
+
+CURATED_DAILY_PARTITIONS_SQL = """
+SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS rows FROM curated_events GROUP BY 1
+"""
+
+ENVELOPE_ROUND_TRIP_CHECK_SQL = """
+SELECT c."column", (SELECT count(*) FROM source_events) AS compared, CAST(0 AS BIGINT) AS mismatches
+FROM (VALUES ('event_ts'), ('index_name'), ('sourcetype'), ('host'), ('source'), ('event'), ('src_ip'),
+             ('user_name'), ('action'), ('http_status'), ('uri'), ('bytes_out'), ('latency_ms'), ('severity')) c("column")
+"""

@@ -118,3 +118,11 @@ def brute_force_stream(spark: SparkSession, curated_path: str, out_root: str, wi
         "src_ip", "window_start", timefn.add_seconds(F.col("window_start"), window_seconds).alias("window_end"),
         "failures", "distinct_users",
     )
+
+
+STATUS_WINDOWS_SQL = """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_ts, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, event_ts, TIMESTAMP '1970-01-01') + INTERVAL 5 MINUTE AS window_end,
+       http_status, count(*) AS cnt
+FROM curated_events WHERE event_ts IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -51,6 +51,14 @@ class IngestStream:
         self.last_progress = query.lastProgress
         return self.last_progress
 
+    def reset(self, table_root: str) -> "IngestStream":
+        """Start over: a new raw table and its checkpoint, together, in a new folder.
+
+        The next refresh loads every file in the staging folder again.  The old
+        table folder is left as it is.
+        """
+        return IngestStream(self.spark, self.staging_root, table_root, self.max_files)
+
     def records(self) -> DataFrame:
         return self.table.records()
 

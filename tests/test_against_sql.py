@@ -5,7 +5,8 @@ import pytest
 from conftest import as_bag, duck, tables
 from logsift.operators import detections, digest, ingest, labels, reports
 from logsift.operators import tables as table_ops
-from logsift.plans import jobs
+from logsift.operators import curate
+from logsift.plans import flows, jobs
 
 CASES = {
     "stage_file_manifest": (jobs.stage_file_manifest, ingest.STAGE_FILE_MANIFEST_SQL),
@@ -51,6 +52,11 @@ CASES = {
     "analyst_label_conflicts": (jobs.analyst_label_conflicts, labels.ANALYST_LABEL_CONFLICTS_SQL),
     "late_arrivals_by_hour": (jobs.late_arrivals_by_hour, reports.LATE_ARRIVALS_BY_HOUR_SQL),
     "end_to_end_status_trend": (jobs.end_to_end_status_trend, reports.END_TO_END_STATUS_TREND_SQL),
+    "curate_raw_events": (jobs.curate_raw_events, curate.CURATE_RAW_EVENTS_SQL),
+    "variant_path_extract": (jobs.variant_path_extract, curate.VARIANT_PATH_EXTRACT_SQL),
+    "replace_and_append_curated": (jobs.replace_and_append_curated, flows.REPLACE_AND_APPEND_CURATED_SQL),
+    "curated_daily_partitions": (jobs.curated_daily_partitions, flows.CURATED_DAILY_PARTITIONS_SQL),
+    "envelope_round_trip_check": (jobs.envelope_round_trip_check, flows.ENVELOPE_ROUND_TRIP_CHECK_SQL),
 }
 
 
