@@ -117,10 +117,9 @@ def silent_hosts(curated: DataFrame, min_events: int = 50) -> DataFrame:
 
 SILENT_HOSTS_SQL = """
 WITH d AS (SELECT host, CAST(event_ts AS DATE) AS day, count(*) AS events FROM curated_events
-           WHERE host IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1, 2),
-l AS (SELECT max(day) AS last_day FROM d)
+           WHERE host IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1, 2)
 SELECT a.host, CAST(a.day + 1 AS DATE) AS silent_day, a.events AS events_prev_day
-FROM d a, l WHERE a.events >= 50 AND a.day + 1 <= l.last_day
+FROM d a WHERE a.events >= 50 AND a.day + 1 <= (SELECT max(day) FROM d)
   AND NOT EXISTS (SELECT 1 FROM d b WHERE b.host = a.host AND b.day = a.day + 1)
 """
 
@@ -213,13 +212,13 @@ def hourly_volume_anomalies(
 
 
 HOURLY_VOLUME_ANOMALIES_SQL = """
-WITH h AS (SELECT range AS hr FROM range(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03-29', INTERVAL 1 HOUR)),
-w AS (SELECT sourcetype, date_trunc('hour', event_ts) AS hr FROM curated_events
+WITH w AS (SELECT sourcetype, date_trunc('hour', event_ts) AS hr FROM curated_events
       WHERE event_ts >= TIMESTAMP '2026-03-01' AND event_ts < TIMESTAMP '2026-03-29'),
-s AS (SELECT DISTINCT sourcetype FROM w),
+h AS (SELECT sourcetype, unnest(range(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03-29', INTERVAL 1 HOUR)) AS hr
+      FROM (SELECT DISTINCT sourcetype FROM w)),
 c AS (SELECT sourcetype, hr, count(*) AS cnt FROM w GROUP BY 1, 2),
-g AS (SELECT s.sourcetype, h.hr, coalesce(c.cnt, 0) AS cnt FROM s CROSS JOIN h
-      LEFT JOIN c ON c.sourcetype IS NOT DISTINCT FROM s.sourcetype AND c.hr = h.hr),
+g AS (SELECT h.sourcetype, h.hr, coalesce(c.cnt, 0) AS cnt FROM h
+      LEFT JOIN c ON c.sourcetype IS NOT DISTINCT FROM h.sourcetype AND c.hr = h.hr),
 z AS (SELECT *, avg(cnt) OVER (PARTITION BY sourcetype) AS mean,
              stddev_pop(cnt) OVER (PARTITION BY sourcetype) AS stddev FROM g)
 SELECT sourcetype, hr, CAST(cnt AS BIGINT) AS cnt, mean, stddev, (cnt - mean) / stddev AS z
