@@ -103,3 +103,24 @@ def test_generator_is_repeatable_and_reaches_both_range_ends(spark):
     assert Decimal(now_s - 86400) <= stats[3] and stats[4] <= Decimal(now_s) + Decimal("0.999")
     assert 0.6 < stats[5] / 4000 < 0.8
     assert a.schema == generate_events(spark, 1, seed=6, now=now).schema
+
+
+def test_jobs_give_the_same_rows_in_any_session_zone(spark):
+    from collections import Counter
+
+    from conftest import tables
+    from logsift.plans import jobs
+
+    path = tables("odd")
+    picked = [jobs.suspicious_status_trend, jobs.late_arrivals_by_hour, jobs.ingest_lag_report,
+              jobs.brute_force_windows, jobs.curated_daily_partitions, jobs.epoch_to_event_time, jobs.user_sessions]
+    seen = {}
+    try:
+        for zone in ["UTC", "Asia/Kathmandu", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for job in picked:
+                seen.setdefault(job.__name__, []).append(Counter(map(tuple, job(spark, path).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    for name, results in seen.items():
+        assert all(r == results[0] for r in results), name
