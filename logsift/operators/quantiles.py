@@ -22,8 +22,13 @@ def exact_quantiles(
     quantiles: dict[str, float | Fraction],
     count_col: str | None = None,
     max_col: str | None = None,
+    extra_aggs=None,
 ) -> DataFrame:
-    """One row per group (NULL keys are a group): the quantile columns, optional n and max."""
+    """One row per group (NULL keys are a group): the quantile columns, optional n and max.
+
+    ``extra_aggs(value, rows)`` may return more aggregate columns computed from
+    the (value, row count) table, so totals need no second pass over the input.
+    """
     counts = df.groupBy(*group_cols, F.col(value_col).alias("_v")).agg(F.count("*").alias("_rows"))
     counted = counts.withColumn("_c", F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0)))
     upto = Window.partitionBy(*group_cols).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
@@ -40,4 +45,6 @@ def exact_quantiles(
         aggs.append(F.max("_n").cast("bigint").alias(count_col))
     if max_col:
         aggs.append(F.max("_v").alias(max_col))
+    if extra_aggs is not None:
+        aggs.extend(extra_aggs(F.col("_v"), F.col("_rows")))
     return ranked.groupBy(*group_cols).agg(*aggs)

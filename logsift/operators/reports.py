@@ -136,15 +136,16 @@ def ingest_lag_report(raw: DataFrame) -> DataFrame:
         collector.alias("collector"),
         (timefn.ntz_to_epoch_seconds(F.col("ingest_ts")) - F.col("_event_s")).alias("lag_s"),
     )
-    q = exact_quantiles(lagged, ["collector"], "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99}, count_col="timed")
-    totals = lagged.groupBy("collector").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("lag_s") > 3600, 1)).alias("late_rows"),
-        F.count(F.when(F.col("lag_s") < 0, 1)).alias("future_rows"),
-    )
-    return totals.join(q, totals["collector"].eqNullSafe(q["collector"])).select(
-        totals["collector"], "rows", "timed", "p50_lag_s", "p99_lag_s", "late_rows", "future_rows"
-    )
+    def totals(lag, rows):
+        return [
+            F.sum(rows).alias("rows"),
+            F.coalesce(F.sum(F.when(lag > 3600, rows)), F.lit(0)).alias("late_rows"),
+            F.coalesce(F.sum(F.when(lag < 0, rows)), F.lit(0)).alias("future_rows"),
+        ]
+
+    q = exact_quantiles(lagged, ["collector"], "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99}, count_col="timed",
+                        extra_aggs=totals)
+    return q.select("collector", "rows", "timed", "p50_lag_s", "p99_lag_s", "late_rows", "future_rows")
 
 
 INGEST_LAG_REPORT_SQL = f"""

@@ -60,6 +60,37 @@ CASES = {
 }
 
 
+_DUCK_TYPES = {
+    "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "DATE": "date",
+    "DOUBLE": "double", "BOOLEAN": "boolean",
+}
+
+
+def _duck_type(t: str) -> str:
+    t = str(t)
+    if t.startswith("DECIMAL"):
+        return t.lower().replace(" ", "")
+    if t.endswith("[]"):
+        return f"array<{_duck_type(t[:-2])}>"
+    if t.startswith("STRUCT("):
+        inner = t[len("STRUCT("):-1]
+        fields = []
+        for part in inner.split(", "):
+            name, typ = part.split(" ", 1)
+            fields.append(f"{name.strip(chr(34))}:{_duck_type(typ)}")
+        return "struct<" + ",".join(fields) + ">"
+    return _DUCK_TYPES.get(t, t)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_column_types_match_sql(spark, name):
+    job, sql = CASES[name]
+    path = tables("sf0.001")
+    got = [f.dataType.simpleString() for f in job(spark, path).schema.fields]
+    relation = duck(path).sql(sql)
+    assert got == [_duck_type(t) for t in relation.types]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, folder, name):
