@@ -29,8 +29,14 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def export_envelopes_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every source row as a JSON envelope line; return the lines read back from the files."""
+    from logsift.sources.staging import list_files
+
     work = new_run_dir(spark, "export_envelopes_json")
-    flows.export_envelopes(_t(spark, tables_dir, "source_events"), f"{work}/envelopes")
+    source = _t(spark, tables_dir, "source_events")
+    flows.export_envelopes(source, f"{work}/envelopes")
+    listing = list_files(spark, f"{work}/envelopes").agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes")).first()
+    if listing["files"] == 0 and source.limit(1).count() > 0:
+        raise RuntimeError("export wrote no files")
     return spark.read.text(f"{work}/envelopes").select(F.col("value").alias("envelope"))
 
 

@@ -61,7 +61,10 @@ def write_text(df: DataFrame, column: str, path: str) -> None:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files under ``path`` with size and modification time (content is not read)."""
+    """Non-empty files under ``path`` with size and modification time (content is not read).
+
+    Hidden files (``_SUCCESS``, ``.crc``) and empty files are left out.
+    """
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -98,3 +98,14 @@ def test_daily_partitions_replace_only_their_dates(spark, tmp_path):
     before = {r[0]: r[1] for r in curated.groupBy(F.col("event_ts").cast("date")).count().collect()}
     for day, n in before.items():
         assert counts[day] == (3 if str(day) == "2026-03-05" else n)
+
+
+def test_file_listing_shows_sizes(spark, tmp_path):
+    from logsift.sources.staging import list_files
+
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.json").write_text('{"k":1}\n', encoding="utf-8")
+    (tmp_path / "y.json").write_text("", encoding="utf-8")
+    (tmp_path / "_SUCCESS").write_text("", encoding="utf-8")
+    got = sorted((r.file_path, r.size_bytes) for r in list_files(spark, str(tmp_path)).collect())
+    assert got == [("a/x.json", 8)]
