@@ -41,7 +41,7 @@ def raw_sourcetype_counts(raw: DataFrame) -> DataFrame:
 
 
 RAW_SOURCETYPE_COUNTS_SQL = """
-SELECT raw::JSON ->> '$.sourcetype' AS sourcetype, count(*) AS cnt
+SELECT CASE WHEN json_valid(raw) THEN json_extract_string(raw, '$.sourcetype') END AS sourcetype, count(*) AS cnt
 FROM raw_events GROUP BY 1 ORDER BY cnt DESC, sourcetype NULLS LAST
 """
 
@@ -103,7 +103,8 @@ def raw_duplicate_loads(raw: DataFrame) -> DataFrame:
 
 RAW_DUPLICATE_LOADS_SQL = """
 SELECT filename, row_number, count(*) AS loads, min(ingest_ts) AS first_ingest_ts,
-       max(ingest_ts) AS last_ingest_ts, count(DISTINCT raw::JSON::VARCHAR) = 1 AS same_record
+       max(ingest_ts) AS last_ingest_ts,
+       count(DISTINCT CASE WHEN json_valid(raw) THEN CAST(CAST(raw AS JSON) AS VARCHAR) ELSE raw END) = 1 AS same_record
 FROM raw_events GROUP BY filename, row_number HAVING count(*) > 1
 """
 
@@ -117,7 +118,7 @@ def late_arrivals_by_hour(raw: DataFrame) -> DataFrame:
     )
 
 
-_RAW_TIME_SQL = "TRY_CAST(raw::JSON ->> '$.time' AS DECIMAL(10,0))"
+_RAW_TIME_SQL = "TRY_CAST(CASE WHEN json_valid(raw) THEN json_extract_string(raw, '$.time') END AS DECIMAL(10,0))"
 
 LATE_ARRIVALS_BY_HOUR_SQL = f"""
 WITH t AS (
