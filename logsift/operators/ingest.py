@@ -39,11 +39,20 @@ def clean_line(line: Column) -> Column:
 
 
 def line_items(clean: Column) -> Column:
-    """Records or reject produced by one cleaned line, as an array of (pos, record, reason)."""
-    variant = F.try_parse_json(clean)
+    """Records or reject produced by one cleaned line, as an array of (pos, record, reason).
+
+    The line is parsed wrapped in ``[...]`` and must give exactly one value, so
+    text after a complete value (``{"a":1} x``, ``{"a":1}, {"b":2}``) is a
+    reject rather than silently dropped.
+    """
+    wrapped_text = F.concat(F.lit("["), clean, F.lit("]"))
+    wrapped = F.try_variant_get(F.try_parse_json(wrapped_text), "$", "array<variant>")
+    variant = F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
     elements = F.try_variant_get(variant, "$", "array<variant>")
-    reason = F.when(F.get_json_object(clean, "$").isNotNull(), F.lit("duplicate_member")).otherwise(
-        F.lit("invalid_json")
+    reason = (
+        F.when(wrapped.isNotNull(), F.lit("invalid_json"))
+        .when(F.get_json_object(wrapped_text, "$").isNotNull(), F.lit("duplicate_member"))
+        .otherwise(F.lit("invalid_json"))
     )
     as_array = F.transform(
         elements,

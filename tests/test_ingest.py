@@ -23,14 +23,15 @@ def test_numbering_unwraps_arrays_and_numbers_rejects(spark):
     # made-up staged lines, including a truncated record and a repeated member name
     rows = [("a.json", T0, i + 1, line) for i, line in enumerate([
         '{"k":1}', '[{"k":2},{"k":3}]', '', '{bad', '  {"k":4}\r', '[]', '{"a":1,"a":2}', '\ufeff{"k":5}',
-        '{"o":{"x":1,"x":2}}',
+        '{"o":{"x":1,"x":2}}', '{"a":1} x', '{"a":1}, {"b":2}', 'null', '[[1],{"z":null}]',
     ])]
     items = ingest.number_items(_lines(spark, rows)).orderBy("row_number").collect()
     got = [(r.row_number, r.reason, json.loads(r.text) if r.reason is None else r.text) for r in items]
     assert got == [
         (1, None, {"k": 1}), (2, None, {"k": 2}), (3, None, {"k": 3}), (4, "invalid_json", "{bad"),
         (5, None, {"k": 4}), (6, "duplicate_member", '{"a":1,"a":2}'), (7, None, {"k": 5}),
-        (8, "duplicate_member", '{"o":{"x":1,"x":2}}'),
+        (8, "duplicate_member", '{"o":{"x":1,"x":2}}'), (9, "invalid_json", '{"a":1} x'),
+        (10, "invalid_json", '{"a":1}, {"b":2}'), (11, None, None), (12, None, [1]), (13, None, {"z": None}),
     ]
 
 
