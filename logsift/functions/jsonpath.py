@@ -18,7 +18,13 @@ from pyspark.sql import types as T
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; NULL unless the text is exactly one JSON value.
+
+    Spark's parser stops after the first complete value, so the text is parsed
+    inside ``[...]`` and must give a single element: ``{"a":1} x`` is NULL.
+    """
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
 
 
 def text_at(variant: Column, path: str) -> Column:

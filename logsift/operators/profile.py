@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.config import ensure_checkpoint_dir
+from logsift.functions import jsonpath
 
 
 def _json_type(v):
@@ -29,7 +30,7 @@ def _json_type(v):
 
 def raw_schema_profile(raw: DataFrame, max_depth: int = 64) -> DataFrame:
     ensure_checkpoint_dir(raw.sparkSession)
-    rows = raw.select(F.monotonically_increasing_id().alias("_rid"), F.try_parse_json(F.col("raw")).alias("v"))
+    rows = raw.select(F.monotonically_increasing_id().alias("_rid"), jsonpath.parse(F.col("raw")).alias("v"))
     invalid = rows.where(F.col("v").isNull()).select("_rid", F.lit("$").alias("path"), F.lit("invalid").alias("json_type"))
     rows = rows.checkpoint(eager=True)
     level = rows.where(F.col("v").isNotNull()).select("_rid", F.lit("$").alias("path"), "v")

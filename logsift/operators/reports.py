@@ -87,7 +87,7 @@ FROM raw_events GROUP BY filename
 
 
 def raw_duplicate_loads(raw: DataFrame) -> DataFrame:
-    canon = F.coalesce(F.to_json(F.try_parse_json(F.col("raw"))), F.col("raw"))
+    canon = F.coalesce(F.to_json(jsonpath.parse(F.col("raw"))), F.col("raw"))
     return (
         raw.withColumn("_canon", canon)
         .groupBy("filename", "row_number")

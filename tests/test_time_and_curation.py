@@ -124,3 +124,8 @@ def test_jobs_give_the_same_rows_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     for name, results in seen.items():
         assert all(r == results[0] for r in results), name
+
+
+def test_raw_text_after_a_json_value_is_not_json(spark):
+    rows = _curate(spark, ['{"host": "a"} trailing', '{"host": "b"}, {"host": "c"}', '  {"host": "d"}  '])
+    assert [r["host"] for r in rows] == [None, None, "d"]
