@@ -23,8 +23,8 @@ def parse(text: Column) -> Column:
     Spark's parser stops after the first complete value, so the text is parsed
     inside ``[...]`` and must give a single element: ``{"a":1} x`` is NULL.
     """
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def text_at(variant: Column, path: str) -> Column:
