@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.config import ensure_checkpoint_dir
 from logsift.functions import timefn
 from logsift.functions.text import percent_decode_once
 
@@ -269,6 +270,9 @@ def user_sessions(curated: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     rows = rows.withColumn("_new", prev.isNull() | (F.col("_s") - prev > gap_seconds))
     upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_start_in", F.max(F.when(F.col("_new"), F.col("_s"))).over(upto))
+    # saved once: both the carried starts and the final grouping read these rows
+    ensure_checkpoint_dir(curated.sparkSession)
+    rows = rows.checkpoint(eager=True)
     starts = rows.groupBy("user_name", "_b").agg(F.max(F.when(F.col("_new"), F.col("_s"))).alias("_last_start"))
     carried = Window.partitionBy("user_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.withColumn("_carry", F.max("_last_start").over(carried)).select("user_name", "_b", "_carry")
