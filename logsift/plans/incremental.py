@@ -7,7 +7,8 @@ row per key among them, curates it and writes the result as a new delta
 folder, then records the new last ingest time.  The table is the best row per
 key over all deltas, so any split of the raw rows into runs gives the same
 table, a run with nothing new changes nothing, and a run stopped before it
-recorded its progress is simply redone.
+recorded its progress is simply redone.  ``compact`` writes the current table
+as a base so later reads merge only the base and newer deltas.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ class CuratedUpsert:
         self.root = root.rstrip("/")
         self.deltas = f"{self.root}/deltas"
         self.state = f"{self.root}/state"
+        self.bases = f"{self.root}/bases"
 
     def last_ingest_ts(self):
         state = read_batches(self.spark, self.state, "last_ingest_ts timestamp_ntz")
@@ -53,11 +55,34 @@ class CuratedUpsert:
             high = last
         write_batch(self.spark.range(1).select(ntz_value(high).alias("last_ingest_ts")), self.state, run_id)
 
+    _SCHEMA = "filename string, row_number bigint, ingest_ts timestamp_ntz, raw string, " + ddl(CURATED_SCHEMA)
+
+    def _merged(self) -> DataFrame:
+        """The latest compacted base plus the deltas written after it."""
+        bases = read_batches(self.spark, self.bases, self._SCHEMA)
+        last_base = bases.agg(F.max("batch_id")).first()[0]
+        deltas = read_batches(self.spark, self.deltas, self._SCHEMA)
+        if last_base is None:
+            return deltas
+        return bases.where(F.col("batch_id") == last_base).unionByName(deltas.where(F.col("batch_id") > last_base))
+
+    def compact(self) -> None:
+        """Write the current table as a base; later reads skip every delta it covers."""
+        last_run = read_batches(self.spark, self.deltas, self._SCHEMA).agg(F.max("batch_id")).first()[0]
+        if last_run is None:
+            return
+        current = self._best(self._merged())
+        write_batch(current, self.bases, int(last_run))
+
     def table(self) -> DataFrame:
         cols = [f.name for f in CURATED_SCHEMA.fields]
-        schema = "filename string, row_number bigint, ingest_ts timestamp_ntz, raw string, " + ddl(CURATED_SCHEMA)
-        deltas = read_batches(self.spark, self.deltas, schema)
-        best = deltas.groupBy(*KEY).agg(
-            F.max_by(F.struct("ingest_ts", *cols), F.struct("ingest_ts", "raw")).alias("_b")
+        best = self._best(self._merged())
+        return best.select(*KEY, "ingest_ts", *cols)
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        cols = [f.name for f in CURATED_SCHEMA.fields]
+        best = rows.groupBy(*KEY).agg(
+            F.max_by(F.struct("ingest_ts", "raw", *cols), F.struct("ingest_ts", "raw")).alias("_b")
         )
-        return best.select(*KEY, F.col("_b.ingest_ts").alias("ingest_ts"), *[F.col(f"_b.{c}").alias(c) for c in cols])
+        return best.select(*KEY, F.col("_b.ingest_ts").alias("ingest_ts"), F.col("_b.raw").alias("raw"),
+                           *[F.col(f"_b.{c}").alias(c) for c in cols])
