@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session in a daylight-saving zone, and DuckDB views."""
+"""Shared fixture: one local Spark session in a daylight-saving zone."""
 
 import os
 import sys
@@ -7,13 +7,7 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """Folder of one test data set: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(DATA_ROOT, name)
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -34,41 +28,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in ["curated_events", "source_events", "raw_events", "stage_lines", "analyst_labels", "threat_rules"]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
-def normalise(value):
-    import datetime as dt
-    import decimal
-    import math
-
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return str(value.normalize()) if value == value.to_integral() else str(value)
-    if hasattr(value, "asDict"):
-        return tuple(sorted((k, normalise(v)) for k, v in value.asDict().items()))
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalise(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None).isoformat()
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    return value
-
-
-def as_bag(rows):
-    from collections import Counter
-
-    return Counter(tuple(normalise(v) for v in row) for row in rows)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import as_bag, duck, tables
+from support import as_bag, duck, tables
 from logsift.operators import detections, digest, ingest, labels, reports
 from logsift.operators import tables as table_ops
 from logsift.operators import curate

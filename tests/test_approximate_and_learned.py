@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from support import tables
 from logsift.operators import graph, profile, reports, sketches
 from logsift.operators import tables as table_ops
 from logsift.plans import jobs

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from support import tables
 from logsift.functions.text import percent_decode_once
 from logsift.operators.detections import URI_ATTACK_PATTERNS, suspicious_uri_requests
 

@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from support import tables
 from logsift.operators import ingest
 from logsift.operators.sequence import running_offsets
 from logsift.plans import flows

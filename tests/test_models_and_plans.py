@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from support import tables
 from logsift.operators import classify, digest, reports
 from logsift.plans import jobs
 

@@ -108,7 +108,7 @@ def test_generator_is_repeatable_and_reaches_both_range_ends(spark):
 def test_jobs_give_the_same_rows_in_any_session_zone(spark):
     from collections import Counter
 
-    from conftest import tables
+    from support import tables
     from logsift.plans import jobs
 
     path = tables("odd")
