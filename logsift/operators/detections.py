@@ -163,8 +163,9 @@ def hourly_volume_anomalies(
     """Hours whose count per sourcetype is ``threshold`` standard deviations off its mean.
 
     The series of each sourcetype covers every hour of [start, end), zeros
-    included.  Statistics come from the sparse hourly counts; zero hours are
-    only materialised for sourcetypes where a zero hour is itself an outlier.
+    included.  Statistics come from exact integer sums of the sparse hourly
+    counts (one rounding at the end); zero hours are only materialised for
+    sourcetypes where a zero hour is itself an outlier.
     """
     import datetime as dt
 
@@ -176,21 +177,20 @@ def hourly_volume_anomalies(
     counts = rows.groupBy("sourcetype", timefn.hour_bucket(F.col("event_ts")).alias("hr")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
+    # exact integer sums, then one rounding: mean = S1/H, variance = (H*S2 - S1^2) / H^2
     stats = counts.groupBy("sourcetype").agg(
-        F.sum("cnt").alias("_total"), F.count(F.lit(1)).alias("_present")
-    ).withColumn("mean", F.col("_total").cast("double") / F.lit(float(hours)))
-    c, st = counts.alias("c"), stats.alias("s")
-    dev = c.join(st, F.col("c.sourcetype").eqNullSafe(F.col("s.sourcetype"))).select(
-        F.col("c.sourcetype").alias("sourcetype"), "hr", "cnt", "mean", "_present"
+        F.sum("cnt").alias("_s1"), F.sum(F.col("cnt").cast("decimal(38,0)") * F.col("cnt")).alias("_s2")
     )
-    var = dev.groupBy("sourcetype").agg(
-        F.sum((F.col("cnt") - F.col("mean")) ** 2).alias("_sq"), F.first("mean").alias("mean"),
-        F.first("_present").alias("_present"),
-    ).withColumn(
-        "stddev",
-        F.sqrt((F.col("_sq") + (F.lit(hours) - F.col("_present")) * F.col("mean") ** 2) / F.lit(float(hours))),
-    ).select("sourcetype", "mean", "stddev")
-    v = var.alias("v")
+    h = F.lit(hours).cast("decimal(38,0)")
+    var = stats.select(
+        "sourcetype",
+        (F.col("_s1").cast("double") / F.lit(float(hours))).alias("mean"),
+        F.sqrt(
+            (F.col("_s2") * h - F.col("_s1").cast("decimal(38,0)") * F.col("_s1")).cast("double")
+            / F.lit(float(hours * hours))
+        ).alias("stddev"),
+    )
+    c, v = counts.alias("c"), var.alias("v")
     scored = c.join(v, F.col("c.sourcetype").eqNullSafe(F.col("v.sourcetype"))).select(
         F.col("c.sourcetype").alias("sourcetype"), "hr", "cnt", "mean", "stddev"
     )
@@ -220,8 +220,10 @@ h AS (SELECT sourcetype, unnest(range(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03
 c AS (SELECT sourcetype, hr, count(*) AS cnt FROM w GROUP BY 1, 2),
 g AS (SELECT h.sourcetype, h.hr, coalesce(c.cnt, 0) AS cnt FROM h
       LEFT JOIN c ON c.sourcetype IS NOT DISTINCT FROM h.sourcetype AND c.hr = h.hr),
-z AS (SELECT *, avg(cnt) OVER (PARTITION BY sourcetype) AS mean,
-             stddev_pop(cnt) OVER (PARTITION BY sourcetype) AS stddev FROM g)
+s AS (SELECT sourcetype, sum(cnt) AS s1, sum(CAST(cnt AS HUGEINT) * cnt) AS s2 FROM c GROUP BY 1),
+z AS (SELECT g.*, CAST(s.s1 AS DOUBLE) / 672.0 AS mean,
+             sqrt(CAST(672 * s.s2 - s.s1 * s.s1 AS DOUBLE) / 451584.0) AS stddev
+      FROM g JOIN s ON g.sourcetype IS NOT DISTINCT FROM s.sourcetype)
 SELECT sourcetype, hr, CAST(cnt AS BIGINT) AS cnt, mean, stddev, (cnt - mean) / stddev AS z
 FROM z WHERE stddev > 0 AND abs((cnt - mean) / stddev) >= 3
 """
