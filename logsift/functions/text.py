@@ -21,8 +21,9 @@ def ntz_text(ts: Column) -> Column:
     return ts.cast("string")
 
 
-def summary_line(df_cols=None) -> Column:
-    c = df_cols or F.col
+def summary_line() -> Column:
+    """``[event_ts] sourcetype status=.. user=.. ip=.. event`` of the curated columns."""
+    c = F.col
     return F.concat(
         F.lit("["), ntz_text(c("event_ts")), F.lit("] "), c("sourcetype"),
         F.lit(" status="), c("http_status").cast("string"),
@@ -30,8 +31,9 @@ def summary_line(df_cols=None) -> Column:
     )
 
 
-def classifier_text(df_cols=None) -> Column:
-    c = df_cols or F.col
+def classifier_text() -> Column:
+    """``event | status=.. | uri=.. | sourcetype=.. | action=.. | severity=..`` of the curated columns."""
+    c = F.col
     return F.concat(
         c("event"), F.lit(" | status="), c("http_status").cast("string"),
         F.lit(" | uri="), c("uri"), F.lit(" | sourcetype="), c("sourcetype"),
