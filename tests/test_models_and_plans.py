@@ -109,3 +109,26 @@ def test_file_listing_shows_sizes(spark, tmp_path):
     (tmp_path / "_SUCCESS").write_text("", encoding="utf-8")
     got = sorted((r.file_path, r.size_bytes) for r in list_files(spark, str(tmp_path)).collect())
     assert got == [("a/x.json", 8)]
+
+
+def test_record_numbering_windows_are_per_chunk(spark):
+    from logsift.operators import ingest
+
+    lines = spark.read.parquet(f"{tables('sf0.001')}/stage_lines.parquet")
+    plan = _plan(ingest.number_items(lines))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_chunk" in line for line in windows if "_w" in line and "file_path" in line)
+
+
+def test_distinct_counts_spread_a_hot_key_by_value(spark):
+    import re
+
+    plan = _plan(jobs.brute_force_windows(spark, tables("sf0.001")))
+    assert re.search(r"hashpartitioning\(src_ip#\d+, [^)]*user_name#\d+", plan)
+
+
+def test_default_reports_stay_in_the_jvm(spark):
+    for job in [jobs.stratified_event_sample, jobs.dedupe_curated_events, jobs.approx_distinct_users_per_ip,
+                jobs.latency_p95_by_sourcetype, jobs.hourly_volume_anomalies]:
+        plan = _plan(job(spark, tables("sf0.001")))
+        assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
