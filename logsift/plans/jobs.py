@@ -165,10 +165,13 @@ def curated_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the de-duplicated table to a new folder; readers switch to it only once it is complete."""
-    path = new_run_dir(spark, "dedupe_curated_events") + "/curated"
-    table_ops.dedupe_events(_t(spark, tables_dir, "curated_events")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Replace the curated table by its de-duplicated rows, only once they are completely written."""
+    from logsift.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, new_run_dir(spark, "dedupe_curated_events") + "/curated")
+    table.adopt(f"{tables_dir.rstrip('/')}/curated_events.parquet")
+    table.replace(table_ops.dedupe_events(table.read()))
+    return table.read()
 
 
 def end_to_end_status_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,3 +132,19 @@ def test_default_reports_stay_in_the_jvm(spark):
                 jobs.latency_p95_by_sourcetype, jobs.hourly_volume_anomalies]:
         plan = _plan(job(spark, tables("sf0.001")))
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
+
+
+def test_versioned_table_keeps_the_old_version_when_a_write_fails(spark, tmp_path):
+    from logsift.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.replace(spark.range(5).toDF("x"))
+    failing = spark.range(10).toDF("x").select(
+        F.when(F.col("x") == 7, F.raise_error(F.lit("made-up failure in the middle of a write"))).otherwise(F.col("x")).alias("x"))
+    try:
+        table.replace(failing)
+    except Exception:
+        pass
+    assert sorted(r.x for r in table.read().collect()) == [0, 1, 2, 3, 4]
+    table.replace(spark.range(3).toDF("x"))
+    assert table.read().count() == 3 and table.current()["version"] == 1
