@@ -321,19 +321,28 @@ SELECT src_ip, count(DISTINCT user_name) AS users, count(*) AS events FROM curat
 """
 
 
+def daily_user_sketches(curated: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HLL sketch of accounts and one event count per (address, day): the retained summary."""
+    return curated.groupBy("src_ip", F.col("event_ts").cast("date").alias("day")).agg(
+        F.hll_sketch_agg("user_name", lg_config_k).alias("users_sketch"), F.count(F.lit(1)).alias("events")
+    )
+
+
+def users_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge retained daily sketches into distinct accounts and events per address."""
+    return sketches.groupBy("src_ip").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch", True)).alias("users"),
+        F.sum("events").alias("events"),
+    )
+
+
 def approx_distinct_users_per_ip(curated: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Distinct accounts per address from HLL sketches kept per address and day.
 
     Daily sketches are what a long-retention store keeps; the report unions
     them, so a month costs one sketch merge per address and day.
     """
-    daily = curated.groupBy("src_ip", F.col("event_ts").cast("date").alias("_day")).agg(
-        F.hll_sketch_agg("user_name", lg_config_k).alias("_sketch"), F.count(F.lit(1)).alias("_events")
-    )
-    return daily.groupBy("src_ip").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).alias("users"),
-        F.sum("_events").alias("events"),
-    )
+    return users_from_sketches(daily_user_sketches(curated, lg_config_k))
 
 
 def ip_first_last_seen(curated: DataFrame) -> DataFrame:

@@ -202,7 +202,6 @@ latest_events_per_host = _curated_report(reports.latest_events_per_host)
 hourly_counts_by_sourcetype = _curated_report(reports.hourly_counts_by_sourcetype)
 error_rate_by_uri = _curated_report(reports.error_rate_by_uri)
 distinct_users_per_ip = _curated_report(reports.distinct_users_per_ip)
-approx_distinct_users_per_ip = _curated_report(reports.approx_distinct_users_per_ip)
 latency_quantiles_by_host = _curated_report(reports.latency_quantiles_by_host)
 bytes_out_daily_by_user = _curated_report(reports.bytes_out_daily_by_user)
 ip_first_last_seen = _curated_report(reports.ip_first_last_seen)
@@ -226,6 +225,14 @@ stratified_event_sample = _curated_report(table_ops.stratified_sample)
 user_ip_components = _curated_report(graph.user_ip_components)
 
 
+def approx_distinct_users_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep daily account sketches as a table partitioned by day, then merge them per address."""
+    path = new_run_dir(spark, "approx_distinct_users_per_ip") + "/user_sketches"
+    sketches = reports.daily_user_sketches(_t(spark, tables_dir, "curated_events"))
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return reports.users_from_sketches(spark.read.parquet(path))
+
+
 def heavy_hitter_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_t(spark, tables_dir, "curated_events"), "src_ip")
 
