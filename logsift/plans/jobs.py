@@ -230,7 +230,9 @@ def approx_distinct_users_per_ip(spark: SparkSession, tables_dir: str) -> DataFr
     path = new_run_dir(spark, "approx_distinct_users_per_ip") + "/user_sketches"
     sketches = reports.daily_user_sketches(_t(spark, tables_dir, "curated_events"))
     sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    return reports.users_from_sketches(spark.read.parquet(path))
+    return reports.users_from_sketches(
+        spark.read.schema("src_ip string, users_sketch binary, events bigint, day date").parquet(path)
+    )
 
 
 def heavy_hitter_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,6 +296,8 @@ def classify_events_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def threat_classifier_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on analyst labels (case_id mod 5 <> 0), save the model, predict the held-out cases."""
     train, test = learn.train_eval_split(_t(spark, tables_dir, "analyst_labels"))
+    if train.limit(1).count() == 0:
+        return test.select("case_id", "label", F.lit(None).cast("string").alias("predicted")).limit(0)
     model = learn.train_classifier(train)
     path = new_run_dir(spark, "threat_classifier_train_eval") + "/model"
     model.write().overwrite().save(path)
@@ -304,8 +308,12 @@ def threat_classifier_train_eval(spark: SparkSession, tables_dir: str) -> DataFr
 
 def classify_events_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every curated event with a classifier trained on all analyst labels."""
-    model = learn.train_classifier(_t(spark, tables_dir, "analyst_labels"))
+    labelled = _t(spark, tables_dir, "analyst_labels").where(F.col("label").isNotNull())
     curated = _t(spark, tables_dir, "curated_events")
+    if labelled.limit(1).count() == 0:
+        # nothing to learn from: every event stays unlabelled
+        return curated.select(*classify.CLASSIFY_COLUMNS, F.lit(None).cast("string").alias("label"))
+    model = learn.train_classifier(labelled)
     return learn.predict(model, curated).select(*classify.CLASSIFY_COLUMNS, F.col("predicted").alias("label"))
 
 

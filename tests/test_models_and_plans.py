@@ -148,3 +148,17 @@ def test_versioned_table_keeps_the_old_version_when_a_write_fails(spark, tmp_pat
     assert sorted(r.x for r in table.read().collect()) == [0, 1, 2, 3, 4]
     table.replace(spark.range(3).toDF("x"))
     assert table.read().count() == 3 and table.current()["version"] == 1
+
+
+def test_every_job_runs_on_empty_tables(spark, tmp_path):
+    import inspect
+
+    for name in ["curated_events", "source_events", "raw_events", "stage_lines", "analyst_labels", "threat_rules"]:
+        df = spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet")
+        (df if name == "threat_rules" else df.limit(0)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    single_row = {"raw_row_count", "curated_row_count", "incident_summary_digest"}
+    for name, job in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or job.__module__ != jobs.__name__:
+            continue
+        rows = job(spark, str(tmp_path)).collect()
+        assert len(rows) == (1 if name in single_row else 0), name
