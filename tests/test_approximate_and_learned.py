@@ -185,3 +185,25 @@ def test_sessions_cross_hour_buckets_and_split_on_gaps(spark):
         ("alice", times[17], times[17], 1, 1),
         ("bob", base, base, 2, 2),
     ]
+
+
+def test_exact_quantiles_match_brute_force_across_buckets(spark):
+    import random
+
+    from logsift.operators.quantiles import exact_quantiles
+
+    rng = random.Random(11)
+    # made-up values: negatives, heavy ties, a group of NULLs only and a NULL group key
+    rows = [(g, rng.choice([None, rng.randint(-300, 300), rng.randint(0, 5)])) for g in ["a", "b", None] for _ in range(700)]
+    rows += [("empty", None)] * 5 + [("one", 42)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    qs = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p0": 0.001}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, count_col="n", max_col="top", bucket_bits=3).collect()}
+    for key in {r[0] for r in rows}:
+        values = sorted(v for k, v in rows if k == key and v is not None)
+        row = got[key]
+        assert row.n == len(values)
+        assert row.top == (values[-1] if values else None)
+        for name, q in qs.items():
+            expected = values[math.ceil(round(q * len(values), 9)) - 1] if values else None
+            assert row[name] == expected, (key, name)
