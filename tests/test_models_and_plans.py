@@ -162,3 +162,19 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
             continue
         rows = job(spark, str(tmp_path)).collect()
         assert len(rows) == (1 if name in single_row else 0), name
+
+
+def test_day_partitions_are_pruned_for_a_date_range(spark, tmp_path):
+    from logsift.plans import flows
+
+    curated = spark.read.parquet(f"{tables('sf0.001')}/curated_events.parquet")
+    target = str(tmp_path / "by_day")
+    flows.write_daily_partitions(curated, target)
+    week = flows.read_daily_partitions(spark, target).where(
+        (F.col("event_date") >= F.lit("2026-03-01").cast("date")) & (F.col("event_date") < F.lit("2026-03-08").cast("date"))
+    )
+    plan = _plan(reports.suspicious_status_trend(week))
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    expected = curated.where(F.col("event_ts").cast("date").between(F.lit("2026-03-01").cast("date"), F.lit("2026-03-07").cast("date")))
+    assert sorted(map(tuple, reports.suspicious_status_trend(week).collect())) == sorted(
+        map(tuple, reports.suspicious_status_trend(expected).collect()))
