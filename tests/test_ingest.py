@@ -39,11 +39,13 @@ def test_running_offsets_match_a_plain_prefix_sum(spark):
     rows = [("f%d" % (i % 3), i, (i * 7) % 5) for i in range(1, 400)]
     df = spark.createDataFrame(rows, "g string, o bigint, w bigint")
     got = {(r.g, r.o): r.offset for r in running_offsets(df, ["g"], "o", F.col("w"), "offset", chunk_span=16).collect()}
+    deep = {(r.g, r.o): r.offset for r in running_offsets(df, ["g"], "o", F.col("w"), "offset", chunk_span=3, levels=3).collect()}
+    flat = {(r.g, r.o): r.offset for r in running_offsets(df, ["g"], "o", F.col("w"), "offset", chunk_span=16, levels=1).collect()}
     expected, acc = {}, {}
     for g, o, w in sorted(rows, key=lambda r: (r[0], r[1])):
         expected[(g, o)] = acc.get(g, 0)
         acc[g] = acc.get(g, 0) + w
-    assert got == expected
+    assert got == expected and deep == expected and flat == expected
 
 
 def test_first_version_counts_and_rerun_loads_nothing(spark, tmp_path):
