@@ -79,5 +79,7 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How near each document's fingerprint is to that of an edited version and of the next document."""
-    return minhash.edited_fingerprints(read_table(spark, tables_dir, "documents"))
+    """Fingerprints of each document and of an edited version, and the smallest id among its near-duplicates."""
+    documents = read_table(spark, tables_dir, "documents")
+    groups = minhash.near_duplicates(documents).groupBy(F.col("id").alias("doc_id")).agg(F.min("group_id").alias("group_id"))
+    return minhash.edited_fingerprints(documents).join(groups, "doc_id", "left")

@@ -3,8 +3,11 @@
 A text is the set of its five-word shingles.  Each of ``PERMUTATIONS``
 universal hash functions keeps its least value over the set, and two texts
 agree in a share of these values that estimates the Jaccard likeness of their
-sets.  ``near_duplicates`` joins documents on bands of equal values and then
-compares the shingle sets themselves.
+sets.
+
+``near_duplicates`` joins texts on bands of equal values.  Where texts meet,
+their signatures choose links that span each group of similar ones, and the
+likeness of these links is then verified on the shingle sets themselves.
 
 A text with fewer words than a shingle is one shingle.  Texts without words,
 NULL included, have the same fingerprint and are alike.
@@ -23,14 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.config import ensure_checkpoint_dir
+from logsift.llm.buckets import shared_cells
 from logsift.llm.components import connected_components
 from logsift.llm.passages import rolling_hasher
+from logsift.llm.words import row_key
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 64
 BAND_ROWS = 4
 LIKENESS = 0.8
 AT_ONCE = 4096
+#: How far a signature may fall short of the likeness before a link is not verified.
+SLACK = 0.15
+FILTER_BITS = 1 << 23
 
 
 def shingler(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], Iterator[np.ndarray]]:
@@ -66,6 +74,105 @@ def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
     return sign
 
 
+def spanning_pairs(cell: list[dict], agreement: float) -> Iterator[dict]:
+    """Pairs that join the same texts as all pairs whose signatures agree that far would."""
+    marks = np.array([member["mark"] for member in cell], np.int64)
+    signatures = np.stack([np.frombuffer(member["signature"], ">u2") for member in cell])
+    left = np.arange(1, len(cell))
+    reached = [0]
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+            continue
+        i = reached.pop()
+        near = (signatures[left] == signatures[i]).mean(axis=1) >= agreement
+        for j in left[near]:
+            yield {"a": int(min(marks[i], marks[j])), "b": int(max(marks[i], marks[j]))}
+        reached.extend(left[near])
+        left = left[~near]
+
+
+def mark_filter(marks: DataFrame, bits: int = FILTER_BITS) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that all of these marks pass, and few others, from a bit table of fixed size."""
+    place = lambda salt: F.pmod(F.xxhash64("mark", F.lit(salt)), F.lit(bits))
+    words = (
+        marks.select(F.explode(F.array(place(1), place(2), place(3))).alias("bit"))
+        .groupBy(F.shiftright("bit", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("set"))
+        .toPandas()  # at most bits / 64 rows, however many marks there are
+    )
+    table = np.zeros(bits // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64)
+
+    def passes(places: np.ndarray) -> np.ndarray:
+        return ((table[places >> 6] >> (places & 63)) & 1).all(axis=-1)
+
+    return passes
+
+
+def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group texts that are at least ``likeness`` alike, directly or through others.
+
+    Columns: id (NULL as the largest number), mark (hash of the text) and
+    group_id (the group's smallest id).
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+
+    @F.pandas_udf("binary")
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sign = signer()
+        for texts in batches:
+            yield pd.Series([sign(text).tobytes() for text in texts], dtype=object)
+
+    @F.pandas_udf("array<struct<a:bigint,b:bigint>>")
+    def pairs(cells: pd.Series) -> pd.Series:
+        return pd.Series([list(spanning_pairs(cell, likeness - SLACK)) for cell in cells], dtype=object)
+
+    @F.pandas_udf("binary")
+    def shingle_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        shingles = shingler()
+        for texts, places in batches:
+            wanted = passes(np.stack(places)) if len(places) else []
+            yield pd.Series([
+                np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles(text)])).tobytes() if use else None
+                for text, use in zip(texts, wanted)
+            ], dtype=object)
+
+    @F.pandas_udf("double")
+    def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
+        sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b))
+        common = ((len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets)
+        return pd.Series([both / (total - both) if total else 1.0 for both, total in common], dtype="float64")
+
+    rows = documents.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select("key.*", "text")
+    signed = rows.select("id", "mark", signature("text").alias("signature")).checkpoint()
+    texts = signed.groupBy("mark").agg(F.min("id").alias("smallest"), F.min("signature").alias("signature"))
+    width = 2 * BAND_ROWS
+    bands = F.array(*[
+        F.struct(F.lit(i).alias("table"), F.xxhash64(F.substring("signature", 1 + i * width, width)).alias("key"))
+        for i in range(PERMUTATIONS // BAND_ROWS)
+    ])
+    entries = texts.select(F.inline(bands), F.col("mark").alias("member"))
+    met = entries.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    crowded = entries.join(met, ["table", "key"]).join(texts.select(F.col("mark").alias("member"), "signature"), "member")
+    members = crowded.select("table", "key", F.struct(F.col("member").alias("mark"), "signature").alias("member"))
+    candidates = shared_cells(members).select(F.inline(pairs("cell"))).distinct().checkpoint()
+
+    passes = mark_filter(candidates.select(F.explode(F.array("a", "b")).alias("mark")))
+    places = F.array(*[F.pmod(F.xxhash64("mark", F.lit(salt)), F.lit(FILTER_BITS)) for salt in (1, 2, 3)])
+    sets = rows.select("mark", shingle_set("text", places).alias("shingles")).where("shingles is not null")
+    sets = sets.groupBy("mark").agg(F.min("shingles").alias("shingles"))
+    links = (
+        candidates.join(sets.select(F.col("mark").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("mark").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .where(jaccard("of_a", "of_b") >= likeness).select("a", "b")
+    )
+    roots = connected_components(links)
+    grouped = texts.join(roots, texts["mark"] == roots["vertex"], "left").select("mark", "smallest", F.coalesce("root", "mark").alias("root"))
+    ids = grouped.groupBy("root").agg(F.min("smallest").alias("group_id"))
+    return signed.select("id", "mark").distinct().join(grouped.join(ids, "root").select("mark", "group_id"), "mark")
+
+
 EDITED = (
     "id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"

@@ -31,13 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.config import ensure_checkpoint_dir
+from logsift.llm.buckets import BLOCK, shared_cells
 from logsift.llm.components import connected_components
 from logsift.llm.words import row_key
 
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
-BLOCK = 4096
 AT_ONCE = 1 << 16
 
 
@@ -99,19 +99,8 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS, block: int = BL
         F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("key"))
         for i, mask in enumerate(covering_masks(radius))
     ])
-    entries = distinct.select("fingerprint", F.inline(tables))
-    shared = entries.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / F.lit(block))
-    cells = entries.join(shared, ["table", "key"]).select(
-        "table", "key", "fingerprint", F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("other"),
-    )
-    return (
-        cells.groupBy("table", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list("fingerprint").alias("cell"))
-        .select(F.inline(links("cell")))
-        .distinct()
-    )
+    entries = distinct.select(F.inline(tables), F.col("fingerprint").alias("member"))
+    return shared_cells(entries, block).select(F.inline(links("cell"))).distinct()
 
 
 def near_duplicates(
