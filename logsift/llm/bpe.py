@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 
 from logsift.config import new_run_dir
 from logsift.llm.lexicon import Lexicon, build
-from logsift.llm.words import words
 
 #: How byte-level BPE splits text into pieces that merges do not cross.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FREQUENT = 20_000
 LONGEST = 48
 LONG_PIECE = 256
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
 
 
 def byte_letters() -> dict[str, int]:
@@ -99,10 +98,10 @@ class Tokenizer:
 
 
 def frequent_words(documents: DataFrame, count: int, text_col: str = "text") -> list[str]:
-    """The commonest words over all texts, from a mergeable sketch of fixed size."""
-    each = documents.select(F.explode(words(F.col(text_col))).alias("word")).where(F.octet_length("word") <= LONGEST)
+    """The commonest strings between spaces over all texts, from a mergeable sketch of fixed size."""
+    each = documents.select(F.explode(F.split(text_col, " ")).alias("word")).where(F.octet_length("word") <= LONGEST)
     top = each.select(F.expr(f"approx_top_k(word, {count}, {4 * count})").alias("top")).first()["top"]
-    return sorted(item["item"] for item in top)
+    return sorted(item["item"] for item in top or [])
 
 
 def publish_lexicon(spark: SparkSession, tokenizer: Tokenizer, common: list[str]) -> str:
