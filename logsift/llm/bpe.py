@@ -21,6 +21,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 FREQUENT = 20_000
 LONGEST = 48
 LONG_PIECE = 256
-REMEMBERED = 1 << 16
+REMEMBERED = 1 << 18
+TEXTS_AT_ONCE = 500
 
 
 def byte_letters() -> dict[str, int]:
@@ -138,27 +140,43 @@ def encoder(tokenizer: Tokenizer, lexicon: Lexicon) -> Callable[[str | None], by
     return encode
 
 
-def encode(documents: DataFrame, tokenizer_path: str, frequent: int = FREQUENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every text (``doc_id``, ``ids``: little-endian 32-bit numbers in one binary value)."""
+def encode(
+    documents: DataFrame, tokenizer_path: str, frequent: int = FREQUENT, with_text: bool = False,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
+    """Token ids of every text (``doc_id``, ``ids``: little-endian 32-bit numbers in one binary value).
+
+    With ``with_text``, ``decoded`` is the text that these ids stand for.
+    """
     tokenizer = Tokenizer(tokenizer_path)
     name = publish_lexicon(documents.sparkSession, tokenizer, frequent_words(documents, frequent, text_col))
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(tokenizer, Lexicon(SparkFiles.get(name)))
-        for texts in batches:
-            yield pd.Series([to_ids(text) for text in texts], dtype=object)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):  # small batches out, as ids take more room than texts
+                numbers, texts = (column.slice(at, TEXTS_AT_ONCE) for column in batch.columns)
+                columns = {"doc_id": numbers, "ids": pa.array([to_ids(text) for text in texts.to_pylist()], pa.binary())}
+                if with_text:
+                    columns["decoded"] = pa.array([to_text(tokenizer, ids.as_py()) for ids in columns["ids"]], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary" + ", decoded string" * with_text
+    return rows.mapInArrow(encode_batches, schema)
 
-    return documents.select(F.col(id_col).alias("doc_id"), ids(F.col(text_col)).alias("ids"))
+
+def to_text(tokenizer: Tokenizer, ids: bytes) -> str:
+    """The text that packed ids stand for; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(tokenizer.token_bytes.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded``, the text that the ``ids`` stand for; bytes that are no UTF-8 become U+FFFD."""
-    token_bytes = Tokenizer(tokenizer_path).token_bytes
+    """Add ``decoded``, the text that the ``ids`` stand for."""
+    tokenizer = Tokenizer(tokenizer_path)
 
     @F.pandas_udf("string")
     def text(packed: pd.Series) -> pd.Series:
-        of = token_bytes.__getitem__
-        return pd.Series([b"".join(map(of, memoryview(p).cast("I"))).decode("utf-8", "replace") for p in packed], dtype=object)
+        return pd.Series([to_text(tokenizer, ids) for ids in packed], dtype=object)
 
     return encoded.withColumn("decoded", text("ids"))

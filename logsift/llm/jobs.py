@@ -65,8 +65,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
-    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer_path())
-    return bpe.decode(encoded, tokenizer_path()).select(
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents"), tokenizer_path(), with_text=True)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

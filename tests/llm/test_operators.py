@@ -137,6 +137,7 @@ def test_bpe_equals_the_tokenizer_library(documents, empty):
     for i, text in [*ODD, (90, special.first().text)]:
         assert memoryview(rows[i].ids).cast("I").tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert rows[i].decoded == (text or "")
+    assert by_id(bpe.encode(special, path, frequent=20, with_text=True))[90].decoded == special.first().text
     assert bpe.encode(empty, path).count() == 0
 
 
