@@ -37,9 +37,15 @@ def whole_number_at(variant: Column, path: str, digits: int = 10) -> Column:
 
 
 def typed_at(variant: Column, path: str, type_name: str) -> Column:
-    """Value at ``path`` cast leniently to a Spark SQL type name."""
+    """Value at ``path`` cast leniently to a Spark SQL type name.
+
+    Whole numbers may use all 64 bits; only JSON true and false are boolean.
+    """
     if type_name in ("bigint", "long", "int", "integer"):
-        return whole_number_at(variant, path)
+        return text_at(variant, path).try_cast(T.DecimalType(38, 0)).try_cast("bigint")
+    if type_name == "boolean":
+        is_boolean = F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == "BOOLEAN"
+        return F.when(is_boolean, F.try_variant_get(variant, path, "boolean"))
     if type_name == "string":
         return text_at(variant, path)
     return F.try_variant_get(variant, path, type_name)

@@ -60,7 +60,7 @@ CURATE_RAW_EVENTS_SQL = f"SELECT {curate_sql()}\nFROM raw_events"
 VARIANT_PATH_EXTRACT_SQL = """
 SELECT filename, row_number,
        CAST(TRY_CAST(CASE WHEN json_valid(raw) THEN json_extract_string(raw, '$.fields.http_status') END
-                     AS DECIMAL(10,0)) AS BIGINT) AS value
+                     AS DECIMAL(38,0)) AS BIGINT) AS value
 FROM raw_events
 """
 

@@ -202,7 +202,8 @@ def hourly_volume_anomalies(
         "sourcetype", F.timestamp_add("HOUR", F.col("_h"), timefn.ntz_literal(start)).alias("hr"),
         F.lit(0).cast("bigint").alias("cnt"), "mean", "stddev",
     )
-    missing = grid.join(counts, ["sourcetype", "hr"], "left_anti")
+    counted = counts.select(F.col("sourcetype").alias("_sourcetype"), F.col("hr").alias("_hr"))
+    missing = grid.join(counted, F.col("sourcetype").eqNullSafe(F.col("_sourcetype")) & (F.col("hr") == F.col("_hr")), "left_anti")
     allrows = scored.unionByName(missing)
     return (
         allrows.where(F.col("stddev") > 0)

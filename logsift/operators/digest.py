@@ -155,7 +155,6 @@ def summarize_with_model(
     text: Column,
     model: Callable[[list[str]], str],
     chunk_lines: int = 200,
-    max_levels: int = 8,
 ) -> DataFrame:
     """Narrative summary per group from a caller's model, reduced in bounded chunks.
 
@@ -189,17 +188,21 @@ def summarize_with_model(
         row["_line"] = model(sorted(pdf["_line"].tolist()))
         return pd.DataFrame([row])
 
-    for _ in range(max_levels):
+    if chunk_lines < 2:
+        raise ValueError("chunk_lines must be at least 2")
+    spread = F.lit(0).cast("bigint")
+    while True:
         sizes = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
         n_chunks = F.greatest(F.lit(1), F.ceil(F.col("s._size") / F.lit(chunk_lines)))
-        la, sa = lines.alias("l"), sizes.alias("s")
+        la, sa = lines.withColumn("_spread", spread).alias("l"), sizes.alias("s")
         chunked = la.join(sa, [F.col(f"l.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]).select(
             *[F.col(f"l.{k}").alias(k) for k in keys], F.col("l._line").alias("_line"),
-            F.pmod(F.xxhash64(F.col("l._line")), n_chunks).cast("long").alias("_chunk"),
+            F.pmod(F.xxhash64(F.col("l._line"), F.col("l._spread")), n_chunks).cast("long").alias("_chunk"),
         )
         lines = chunked.groupBy(*keys, "_chunk").applyInPandas(reduce_chunk, out_schema).drop("_chunk")
         # each level's model calls run once: the level is saved before the next one reads it
         lines = lines.checkpoint(eager=True)
+        spread = F.monotonically_increasing_id()  # a model may return equal summaries; they still go to different chunks
         biggest = lines.groupBy(*keys).count().agg(F.max("count")).first()[0]
         if biggest is None or biggest <= 1:
             break

@@ -24,12 +24,12 @@ def _known(col: str):
     return F.col(col).isNotNull() & (F.col(col) != "-") & (F.col(col) != "")
 
 
-def user_ip_components(curated: DataFrame, max_rounds: int = 100) -> DataFrame:
+def user_ip_components(curated: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(curated.sparkSession)
     edges = curated.where(_known("user_name") & _known("src_ip")).select("user_name", "src_ip").distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("user_name", F.col("user_name").alias("label")).distinct()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         ip_label = edges.join(labels, "user_name").groupBy("src_ip").agg(F.min("label").alias("label"))
         spread = edges.join(ip_label, "src_ip").groupBy("user_name").agg(F.min("label").alias("label"))
         # pointer jumping: a label is itself an account, so take its label too; chains halve each round
@@ -43,8 +43,6 @@ def user_ip_components(curated: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new_labels
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes_users = labels.groupBy("label").agg(F.count(F.lit(1)).alias("users"))
     sizes_ips = edges.join(labels, "user_name").select("label", "src_ip").distinct().groupBy("label").agg(
         F.count(F.lit(1)).alias("ips")

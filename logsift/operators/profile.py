@@ -28,14 +28,14 @@ def _json_type(v):
     )
 
 
-def raw_schema_profile(raw: DataFrame, max_depth: int = 64) -> DataFrame:
+def raw_schema_profile(raw: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(raw.sparkSession)
     rows = raw.select(F.monotonically_increasing_id().alias("_rid"), jsonpath.parse(F.col("raw")).alias("v"))
     invalid = rows.where(F.col("v").isNull()).select("_rid", F.lit("$").alias("path"), F.lit("invalid").alias("json_type"))
     rows = rows.checkpoint(eager=True)
     level = rows.where(F.col("v").isNotNull()).select("_rid", F.lit("$").alias("path"), "v")
     found = [invalid]
-    for _ in range(max_depth):
+    while True:
         typed = level.withColumn("json_type", _json_type(F.col("v")))
         found.append(typed.select("_rid", "path", "json_type"))
         members = typed.where(F.col("json_type") == "object").select(

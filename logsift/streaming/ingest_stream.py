@@ -34,6 +34,7 @@ class IngestStream:
             .option("lineSep", "\n")
             .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", self.max_files)
+            .option("maxFileAge", "36500d")  # late files count too, and a path once loaded is never forgotten
             .load(self.staging_root)
             .select("value", "_metadata")
         )
