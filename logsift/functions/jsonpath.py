@@ -21,10 +21,23 @@ def parse(text: Column) -> Column:
     """JSON text to VARIANT; NULL unless the text is exactly one JSON value.
 
     Spark's parser stops after the first complete value, so the text is parsed
-    inside ``[...]`` and must give a single element: ``{"a":1} x`` is NULL.
+    inside ``[...]`` and must give a single element: ``{"a":1} x`` is NULL.  A
+    text with a bracket that closes this wrapper early (``{"a":1}] x``) fails
+    inside ``{"v":...}``; no text can close both.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "variant").isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(in_array, "$[1]", "variant").isNull()
+    closed_by_us = ~F.contains(text, F.lit("]")) | in_object.isNotNull()
+    return F.when(alone & closed_by_us, F.try_variant_get(in_array, "$[0]", "variant"))
+
+
+def repeats_member(text: Column) -> Column:
+    """Whether a text that ``parse`` refuses is JSON apart from a member name that an object repeats."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, bad string", strict)
+    return F.coalesce((F.size(in_array) == 1) & in_object["v"].isNotNull() & in_object["bad"].isNull(), F.lit(False))
 
 
 def text_at(variant: Column, path: str) -> Column:

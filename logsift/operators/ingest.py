@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsift.functions import jsonpath
 from logsift.functions.timefn import ntz_value
 
 ITEM_TYPE = "array<struct<pos:int,record:string,reason:string>>"
@@ -41,19 +42,12 @@ def clean_line(line: Column) -> Column:
 def line_items(clean: Column) -> Column:
     """Records or reject produced by one cleaned line, as an array of (pos, record, reason).
 
-    The line is parsed wrapped in ``[...]`` and must give exactly one value, so
-    text after a complete value (``{"a":1} x``, ``{"a":1}, {"b":2}``) is a
-    reject rather than silently dropped.
+    A line must be exactly one JSON value: text after it (``{"a":1} x``,
+    ``{"a":1}, {"b":2}``) makes a reject rather than being silently dropped.
     """
-    wrapped_text = F.concat(F.lit("["), clean, F.lit("]"))
-    wrapped = F.try_variant_get(F.try_parse_json(wrapped_text), "$", "array<variant>")
-    variant = F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
+    variant = jsonpath.parse(clean)
     elements = F.try_variant_get(variant, "$", "array<variant>")
-    reason = (
-        F.when(wrapped.isNotNull(), F.lit("invalid_json"))
-        .when(F.get_json_object(wrapped_text, "$").isNotNull(), F.lit("duplicate_member"))
-        .otherwise(F.lit("invalid_json"))
-    )
+    reason = F.when(jsonpath.repeats_member(clean), F.lit("duplicate_member")).otherwise(F.lit("invalid_json"))
     as_array = F.transform(
         elements,
         lambda x, i: F.struct(

@@ -20,3 +20,30 @@ def test_typed_value(spark, raw, path, kind, value):
 
     row = spark.createDataFrame([(raw,)], "raw string").select(jsonpath.typed_at(jsonpath.parse(F.col("raw")), path, kind)).first()
     assert row[0] == value
+
+
+@pytest.mark.parametrize("line, records, reason", [
+    ('{"a":2}', ['{"a":2}'], None),
+    ('{"a":[1,2]}', ['{"a":[1,2]}'], None),
+    ('[{"a":1},2]', ['{"a":1}', "2"], None),
+    ("null", ["null"], None),
+    ("[]", [], None),
+    ('{"a":2}]', [], "invalid_json"),
+    ('{"a":1}] x', [], "invalid_json"),
+    ("1], [2", [], "invalid_json"),
+    ('{"a":1} x', [], "invalid_json"),
+    ("{'a':1}", [], "invalid_json"),
+    ('{"a":"x\ty"}', [], "invalid_json"),
+    ('{"a":1,"a":2}, 3', [], "invalid_json"),
+    ('{"a":1,"a":2}, "b":3', [], "invalid_json"),
+    ('{"a":1,"a":2}', [], "duplicate_member"),
+    ('[{"b":{"a":1,"a":2}}]', [], "duplicate_member"),
+])
+def test_a_line_is_one_json_value(spark, line, records, reason):
+    from pyspark.sql import functions as F
+
+    from logsift.operators import ingest
+
+    items = spark.createDataFrame([(line,)], "line string").select(ingest.line_items(F.col("line"))).first()[0]
+    assert [item["record"] for item in items if item["reason"] is None] == records
+    assert [item["reason"] for item in items if item["reason"]] == ([reason] if reason else [])
