@@ -29,6 +29,8 @@ RUNS = "array<struct<id:bigint,mark:bigint,first:bigint,last:bigint>>"
 
 #: id, mark, number of the segment's first item in its document, its first place in the block
 SEGMENT = np.dtype([("id", "i8"), ("mark", "i8"), ("base", "i8"), ("offset", "i8")])
+#: what a range needs of a segment to tell which of two items comes first; no text has 2^31 items
+ORIGIN = np.dtype([("id", "i8"), ("base", "i4"), ("offset", "u2")])
 
 Items = Callable[[dict], Iterable[tuple[int, np.ndarray]]]
 
@@ -43,8 +45,19 @@ def _arrow(names: str, rows: list[tuple]) -> pa.RecordBatch:
 
 def _locate(segments: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Segment of each place, and the number of its item in the document."""
-    of = np.searchsorted(segments["offset"], places, "right") - 1
-    return of, segments["base"][of] + places - segments["offset"][of]
+    offsets = segments["offset"].astype(np.int64)
+    of = np.searchsorted(offsets, places, "right") - 1
+    return of, segments["base"][of] + places - offsets[of]
+
+
+def _origins(segments: np.ndarray, places: np.ndarray) -> bytes:
+    """The segments that hold these places."""
+    held = np.zeros(len(segments), bool)
+    held[np.searchsorted(segments["offset"], places, "right") - 1] = True
+    origins = np.empty(held.sum(), ORIGIN)
+    for name in ORIGIN.names:
+        origins[name] = segments[name][held]
+    return origins.tobytes()
 
 
 def _block_rows(pieces: list[tuple], ranges: int, earliest: bool, filter_only: bool) -> list[tuple]:
@@ -74,7 +87,8 @@ def _block_rows(pieces: list[tuple], ranges: int, earliest: bool, filter_only: b
     stored = hashes.astype(np.uint32) if filter_only else hashes
     for k, (low, high) in enumerate(zip([0, *edges], [*edges, len(hashes)])):
         if low < high:
-            rows.append((k, block, packed if earliest else None, stored[low:high].tobytes(), places[low:high].tobytes()))
+            origins = _origins(segments, places[low:high]) if earliest else None
+            rows.append((k, block, origins, stored[low:high].tobytes(), places[low:high].tobytes()))
     return rows
 
 
@@ -110,7 +124,7 @@ def _compare(earliest: bool, filter_only: bool):
                 hashes.append(np.frombuffer(row["hashes"], np.uint32 if filter_only else np.uint64))
                 places.append(np.frombuffer(row["places"], np.uint16))
                 if earliest:
-                    own = np.frombuffer(row["segments"], SEGMENT)
+                    own = np.frombuffer(row["segments"], ORIGIN)
                     of, item = _locate(own, places[-1].astype(np.int64))
                     segments.append((own["id"][of], item))
         if not blocks:

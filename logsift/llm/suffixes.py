@@ -69,11 +69,15 @@ def copied_strings(texts: DataFrame, length: int) -> DataFrame:
     position = lambda sample: sample // len(COVER) * PERIOD + int(COVER[sample % len(COVER)])
 
     def remaining(row: dict) -> Iterator[tuple[int, np.ndarray]]:
-        data, begun = _bytes(row["text"]), 0
+        data, spans = _bytes(row["text"]), []
         for run in row["runs"]:
-            start = max(begun, position(run["first"]) - PERIOD + 1)
-            begun = max(start, position(run["last"]) + 1)
-            for i, hashes in enumerate(hasher(values[data[start : begun + length - 1]])):
+            start, end = max(0, position(run["first"]) - PERIOD + 1), position(run["last"]) + 1
+            if spans and start <= spans[-1][1]:
+                spans[-1][1] = max(end, spans[-1][1])
+            else:
+                spans.append([start, end])
+        for start, end in spans:
+            for i, hashes in enumerate(hasher(values[data[start : end + length - 1]])):
                 yield start + i * AT_ONCE, hashes
 
     unsettled = unsettled_samples(texts, length).select("mark", "runs")
