@@ -106,7 +106,7 @@ WHERE p.first_seen >= u.user_first_seen + INTERVAL 24 HOUR
 def silent_hosts(curated: DataFrame, min_events: int = 50) -> DataFrame:
     rows = curated.where(F.col("host").isNotNull() & F.col("event_ts").isNotNull())
     daily = rows.groupBy("host", F.col("event_ts").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("events"))
-    last_day = daily.agg(F.max("day")).first()[0]
+    last_day = curated.agg(F.max("event_ts").cast("date")).first()[0]
     if last_day is None:
         return daily.select("host", F.col("day").alias("silent_day"), F.col("events").alias("events_prev_day")).limit(0)
     busy = daily.where(F.col("events") >= min_events).select(
@@ -120,7 +120,7 @@ SILENT_HOSTS_SQL = """
 WITH d AS (SELECT host, CAST(event_ts AS DATE) AS day, count(*) AS events FROM curated_events
            WHERE host IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1, 2)
 SELECT a.host, CAST(a.day + 1 AS DATE) AS silent_day, a.events AS events_prev_day
-FROM d a WHERE a.events >= 50 AND a.day + 1 <= (SELECT max(day) FROM d)
+FROM d a WHERE a.events >= 50 AND a.day + 1 <= (SELECT CAST(max(event_ts) AS DATE) FROM curated_events)
   AND NOT EXISTS (SELECT 1 FROM d b WHERE b.host = a.host AND b.day = a.day + 1)
 """
 

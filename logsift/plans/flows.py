@@ -112,7 +112,10 @@ def source_to_curated_via_json(source: DataFrame, work: str) -> tuple[DataFrame,
 
 
 def envelope_round_trip(source: DataFrame, work: str) -> DataFrame:
-    """Export, reload and curate every source row, then compare it with its own source row."""
+    """Export, reload and curate every source row, then compare it with its own source row.
+
+    One row per curated column; an empty source compares nothing and still gives them all.
+    """
     spark = source.sparkSession
     ided = with_row_ids(source)
     ids = export_envelopes_with_ids(ided, f"{work}/stage")
@@ -133,9 +136,11 @@ def envelope_round_trip(source: DataFrame, work: str) -> DataFrame:
             for c in CURATED_COLUMNS
         ])).alias("r")
     )
-    return stacked.groupBy(F.col("r.column").alias("column")).agg(
+    counted = stacked.groupBy(F.col("r.column").alias("column")).agg(
         F.count(F.lit(1)).alias("compared"), F.count(F.when(F.col("r.bad"), 1)).alias("mismatches")
     )
+    columns = spark.createDataFrame([(c,) for c in CURATED_COLUMNS], "column string")
+    return columns.join(counted, "column", "left").na.fill(0, ["compared", "mismatches"])
 
 
 # ---- table writes --------------------------------------------------------------

@@ -156,12 +156,12 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
     for name in ["curated_events", "source_events", "raw_events", "stage_lines", "analyst_labels", "threat_rules"]:
         df = spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet")
         (df if name == "threat_rules" else df.limit(0)).write.parquet(str(tmp_path / f"{name}.parquet"))
-    single_row = {"raw_row_count", "curated_row_count", "incident_summary_digest"}
+    always = {"raw_row_count": 1, "curated_row_count": 1, "incident_summary_digest": 1, "envelope_round_trip_check": 14}
     for name, job in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or job.__module__ != jobs.__name__:
             continue
         rows = job(spark, str(tmp_path)).collect()
-        assert len(rows) == (1 if name in single_row else 0), name
+        assert len(rows) == always.get(name, 0), name
 
 
 def test_day_partitions_are_pruned_for_a_date_range(spark, tmp_path):
