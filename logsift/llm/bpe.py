@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -32,6 +33,8 @@ from logsift.llm.lexicon import Lexicon, build
 
 #: How byte-level BPE splits text into pieces that merges do not cross.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII characters alone, which the standard library splits in half the time.
+ASCII_PIECES = r""" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 FREQUENT = 20_000
 LONGEST = 48
 LONG_PIECE = 256
@@ -123,7 +126,7 @@ def publish_lexicon(spark: SparkSession, tokenizer: Tokenizer, common: list[str]
 def encoder(tokenizer: Tokenizer, lexicon: Lexicon) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian 32-bit numbers."""
     pack = lambda ids: array("I", ids).tobytes()
-    split = regex.compile(PIECES).findall
+    split_any, split_ascii = regex.compile(PIECES).findall, re.compile(ASCII_PIECES, re.ASCII).findall
     cut = regex.compile("(" + "|".join(map(regex.escape, sorted(tokenizer.added, key=len, reverse=True))) + ")")
 
     @lru_cache(REMEMBERED)
@@ -132,7 +135,9 @@ def encoder(tokenizer: Tokenizer, lexicon: Lexicon) -> Callable[[str | None], by
         return lexicon.get(data) or pack(tokenizer.merge(data))
 
     def encode(text: str | None) -> bytes:
-        parts = cut.split(text or "") if tokenizer.added else [text or ""]
+        text = text or ""
+        split = split_ascii if text.isascii() else split_any
+        parts = cut.split(text) if tokenizer.added else [text]
         return b"".join(
             pack([tokenizer.added[part]]) if i % 2 else b"".join(map(piece_ids, split(part))) for i, part in enumerate(parts)
         )

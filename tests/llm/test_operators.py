@@ -169,3 +169,18 @@ def test_minhash_edits_and_groups(documents, empty):
     groups = {row.id: row.group_id for row in minhash.near_duplicates(documents).collect()}
     assert groups[1] == groups[2] == groups[3] == 1 and groups[12] == 12 and groups[5] == groups[6] == groups[7]
     assert minhash.edited_fingerprints(empty).count() == 0 and minhash.near_duplicates(empty).count() == 0
+
+
+def test_ascii_texts_split_like_any_other():
+    import random
+    import re
+
+    import regex
+
+    from logsift.llm.bpe import ASCII_PIECES, PIECES
+
+    draw = random.Random(5)
+    characters = [*map(chr, range(128)), *" '\n\tstrevlmd19" * 4]
+    for _ in range(20_000):
+        text = "".join(draw.choices(characters, k=9))  # made-up text of random characters
+        assert re.findall(ASCII_PIECES, text, re.ASCII) == regex.findall(PIECES, text), text
