@@ -2,7 +2,7 @@
 
 The words that are frequent in the whole corpus are encoded once and compiled
 into a lexicon (see ``lexicon``), which every worker maps into memory.  All
-other words are merged pair by pair, lowest rank first.  Both ways give the
+other words are merged pair by pair, lowest rank first, many words at a time.  Both ways give the
 ids that the tokenizer's own rules define, so the choice of frequent words
 affects speed only.
 
@@ -18,9 +18,9 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
@@ -35,6 +35,8 @@ from logsift.llm.lexicon import Lexicon, build
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of ASCII characters alone, which the standard library splits in half the time.
 ASCII_PIECES = r""" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+#: A single space between two other characters; a piece never goes on past it, so what lies between is split alone.
+WORD_START = r" (?<=\S )(?=\S)"
 FREQUENT = 20_000
 LONGEST = 48
 LONG_PIECE = 256
@@ -61,29 +63,55 @@ class Tokenizer:
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.joined = [ids[a + b] for a, b in pairs]
         self.added = {token["content"]: token["id"] for token in data["added_tokens"]}
-        self.single = {letters[letter]: ids[letter] for letter in letters if letter in ids}
+        self.single = np.zeros(256, np.int64)
+        for letter, byte in letters.items():
+            self.single[byte] = ids.get(letter, 0)
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in self.added}
         self.token_bytes |= {i: token.encode() for token, i in self.added.items()}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece: always join the pair of lowest rank, leftmost first."""
-        ids = [self.single[b] for b in piece]
-        if len(ids) > LONG_PIECE:
-            return self._merge_long(ids)
-        rank_of, none = self.ranks.get, len(self.joined)
-        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            ids[i : i + 2] = [self.joined[best]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank_of((ids[i], ids[i + 1]), none)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a queue of pairs, so the time does not grow with the square of the length."""
+        pairs_in_order = sorted((a << 32 | b, rank) for (a, b), rank in self.ranks.items())
+        self._pairs, self._pair_ranks = np.array(pairs_in_order, np.int64).reshape(-1, 2).T.copy()
+        self._joined = np.array(self.joined, np.int64)
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair; the number of merges if it has none."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], len(self.joined))
+
+    def merge_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece, none of them empty: always join the pair of lowest rank, leftmost first.
+
+        Every round joins one pair in each piece that still has one.  Long pieces are merged by themselves.
+        """
+        found = [b"" if len(piece) <= LONG_PIECE else self.merge_long(piece) for piece in pieces]
+        which = np.array([i for i, ids in enumerate(found) if not ids], np.int64)
+        lengths = np.array([len(pieces[i]) for i in which], np.int64)
+        ids = self.single[np.frombuffer(b"".join(pieces[i] for i in which), np.uint8)]
+        none = len(self.joined)
+        ranks = np.append(self._ranks_of(ids[:-1], ids[1:]), none)[: len(ids)]
+        ranks[np.cumsum(lengths) - 1] = none
+        while len(which):
+            ends = np.cumsum(lengths)
+            best, at = np.divmod(np.minimum.reduceat(ranks * len(ids) + np.arange(len(ids)), ends - lengths), len(ids))
+            open_ = best < none
+            packed = ids.astype("<u4").tobytes() if not open_.all() else b""
+            for i, end, length in zip(*(column[~open_].tolist() for column in (which, ends, lengths))):
+                found[i] = packed[4 * (end - length) : 4 * end]
+            keep, at = np.repeat(open_, lengths), at[open_]
+            ids[at] = self._joined[best[open_]]
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            ids, ranks, which, lengths = ids[keep], ranks[keep], which[open_], lengths[open_] - 1
+            ends = np.cumsum(lengths)
+            last, inner = at == ends - 1, at[at > ends - lengths]
+            ranks[at[last]] = none
+            ranks[at[~last]] = self._ranks_of(ids[at[~last]], ids[at[~last] + 1])
+            ranks[inner - 1] = self._ranks_of(ids[inner - 1], ids[inner])
+        return found
+
+    def merge_long(self, piece: bytes) -> bytes:
+        """The same for one piece with a queue of pairs, so the time does not grow with the square of the length."""
+        ids = self.single[np.frombuffer(piece, np.uint8)].tolist()
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
         queue = [(self.ranks[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
@@ -99,7 +127,7 @@ class Tokenizer:
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right >= 0 and (ids[left], ids[right]) in self.ranks:
                     heappush(queue, (self.ranks[ids[left], ids[right]], left))
-        return [i for i in ids if i >= 0]
+        return array("I", [i for i in ids if i >= 0]).tobytes()
 
 
 def frequent_words(documents: DataFrame, count: int, text_col: str = "text") -> list[str]:
@@ -112,7 +140,8 @@ def frequent_words(documents: DataFrame, count: int, text_col: str = "text") ->
 def publish_lexicon(spark: SparkSession, tokenizer: Tokenizer, common: list[str]) -> str:
     """Compile the pieces of these words, hand the file to all executors and return its name."""
     pieces = {piece.encode() for word in common for piece in regex.findall(PIECES, " " + word)}
-    lexicon = build({piece: tokenizer.merge(piece) for piece in pieces})
+    pieces = sorted(pieces)
+    lexicon = build({piece: memoryview(ids).cast("I") for piece, ids in zip(pieces, tokenizer.merge_all(pieces))})
     folder = new_run_dir(spark, "lexicon")
     name = f"lexicon-{os.path.basename(folder)}.bin"
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
@@ -123,24 +152,42 @@ def publish_lexicon(spark: SparkSession, tokenizer: Tokenizer, common: list[str]
     return name
 
 
-def encoder(tokenizer: Tokenizer, lexicon: Lexicon) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids, as little-endian 32-bit numbers."""
-    pack = lambda ids: array("I", ids).tobytes()
-    split_any, split_ascii = regex.compile(PIECES).findall, re.compile(ASCII_PIECES, re.ASCII).findall
-    cut = regex.compile("(" + "|".join(map(regex.escape, sorted(tokenizer.added, key=len, reverse=True))) + ")")
-
-    @lru_cache(REMEMBERED)
-    def piece_ids(piece: str) -> bytes:
-        data = piece.encode()
-        return lexicon.get(data) or pack(tokenizer.merge(data))
+def encoder(tokenizer: Tokenizer, lexicon: Lexicon) -> Callable[[list[str | None]], list[bytes]]:
+    """A function from texts to the ids of each, as little-endian 32-bit numbers.
 
-    def encode(text: str | None) -> bytes:
-        text = text or ""
-        split = split_ascii if text.isascii() else split_any
-        parts = cut.split(text) if tokenizer.added else [text]
-        return b"".join(
-            pack([tokenizer.added[part]]) if i % 2 else b"".join(map(piece_ids, split(part))) for i, part in enumerate(parts)
-        )
+    The words that are new in these texts are merged together; the first
+    REMEMBERED short ones are kept for later calls.
+    """
+    known = {token: array("I", [i]).tobytes() for token, i in tokenizer.added.items()}
+    cut = re.compile("(" + "|".join(map(re.escape, sorted(known, key=len, reverse=True))) + ")").split if known else None
+    split_words, split_any = re.compile(WORD_START).split, regex.compile(PIECES).findall
+    split_ascii = re.compile(ASCII_PIECES, re.ASCII).findall
+
+    def words_of(text: str | None) -> list[str]:
+        words = []
+        for i, part in enumerate(cut(text or "") if cut else [text or ""]):
+            first, *others = [part] if i % 2 else split_words(part)
+            words.append(first)
+            words += [" " + word for word in others]
+        return words
+
+    def ids_of(words: set[str]) -> dict[str, bytes]:
+        pieces = {word: (split_ascii if word.isascii() else split_any)(word) for word in words}
+        ids = {piece: lexicon.get(piece.encode()) for piece in set().union(*pieces.values())}
+        rare = [piece for piece, found in ids.items() if found is None]
+        ids.update(zip(rare, tokenizer.merge_all([piece.encode() for piece in rare])))
+        return {word: b"".join(map(ids.__getitem__, own)) for word, own in pieces.items()}
+
+    def encode(texts: list[str | None]) -> list[bytes]:
+        words = list(map(words_of, texts))
+        new = set().union(*words) - known.keys()
+        known.update(ids_of(new))
+        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
+        full = len(known) > REMEMBERED
+        for word in new:
+            if full or len(word) > LONGEST:
+                del known[word]
+        return encoded
 
     return encode
 
@@ -161,7 +208,7 @@ def encode(
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):  # small batches out, as ids take more room than texts
                 numbers, texts = (column.slice(at, TEXTS_AT_ONCE) for column in batch.columns)
-                columns = {"doc_id": numbers, "ids": pa.array([to_ids(text) for text in texts.to_pylist()], pa.binary())}
+                columns = {"doc_id": numbers, "ids": pa.array(to_ids(texts.to_pylist()), pa.binary())}
                 if with_text:
                     columns["decoded"] = pa.array([to_text(tokenizer, ids.as_py()) for ids in columns["ids"]], pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
