@@ -39,6 +39,8 @@ AT_ONCE = 4096
 #: How far a signature may fall short of the likeness before a link is not verified.
 SLACK = 0.15
 FILTER_BITS = 1 << 23
+#: An odd factor that carries every bit of a number into its upper ones.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingler(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], Iterator[np.ndarray]]:
@@ -57,8 +59,8 @@ def shingler(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], Iterator[np.
 def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
     """A function from a text to its signature: one 16-bit number per permutation.
 
-    The hash functions are (a x + b) mod 2^64 with a odd, of which the upper
-    bits count.
+    The hash functions are (a x + b) mod 2^64 with a odd.  The least value of a
+    long text starts with zeros, so all its bits are mixed before 16 are kept.
     """
     random = np.random.Generator(np.random.PCG64(11))
     a, b = random.integers(0, 2**64, (2, PERMUTATIONS, 1), np.uint64)
@@ -69,7 +71,8 @@ def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
         least = np.full(PERMUTATIONS, 2**64 - 1, np.uint64)
         for part in shingles(text):
             np.minimum(least, (part * a + b).min(axis=1), out=least)
-        return (least >> np.uint64(48)).astype(">u2")
+        mixed = (least ^ (least >> np.uint64(32))) * MIXER
+        return ((mixed ^ (mixed >> np.uint64(29))) * MIXER >> np.uint64(48)).astype(">u2")
 
     return sign
 

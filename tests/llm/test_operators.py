@@ -171,6 +171,12 @@ def test_minhash_edits_and_groups(documents, empty):
     assert minhash.edited_fingerprints(empty).count() == 0 and minhash.near_duplicates(empty).count() == 0
 
 
+def test_minhash_tells_long_texts_apart():
+    sign = minhash.signer()
+    one, other = (sign(" ".join(f"{name}{i}" for i in range(100_000))) for name in "ab")
+    assert (one == other).mean() < 0.05
+
+
 def test_ascii_texts_split_like_any_other():
     import random
     import re
