@@ -5,9 +5,11 @@ universal hash functions keeps its least value over the set, and two texts
 agree in a share of these values that estimates the Jaccard likeness of their
 sets.
 
-``near_duplicates`` joins texts on bands of equal values.  Where texts meet,
-their signatures choose links that span each group of similar ones, and the
-likeness of these links is then verified on the shingle sets themselves.
+``near_duplicates`` joins texts on bands of equal values.  Where texts meet
+whose signatures do not rule out a link, the link is verified on the shingle
+sets themselves.  Each text is first tried with one other.  Texts that are
+still in different groups then meet again and are tried with more, until no
+pair is left that could join two groups.
 
 A text with fewer words than a shingle is one shingle.  Texts without words,
 NULL included, have the same fingerprint and are alike.
@@ -37,7 +39,9 @@ BAND_ROWS = 4
 LIKENESS = 0.8
 AT_ONCE = 4096
 #: How far a signature may fall short of the likeness before a link is not verified.
-SLACK = 0.15
+SLACK = 0.25
+#: Each round tries a text with so many times more others than the last one.
+WIDER = 64
 FILTER_BITS = 1 << 23
 #: An odd factor that carries every bit of a number into its upper ones.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -77,22 +81,29 @@ def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
     return sign
 
 
-def spanning_pairs(cell: list[dict], agreement: float) -> Iterator[dict]:
-    """Pairs that join the same texts as all pairs whose signatures agree that far would."""
-    marks = np.array([member["mark"] for member in cell], np.int64)
-    signatures = np.stack([np.frombuffer(member["signature"], ">u2") for member in cell])
-    left = np.arange(1, len(cell))
-    reached = [0]
-    while len(left):
-        if not reached:
-            reached, left = [left[0]], left[1:]
-            continue
-        i = reached.pop()
-        near = (signatures[left] == signatures[i]).mean(axis=1) >= agreement
-        for j in left[near]:
-            yield {"a": int(min(marks[i], marks[j])), "b": int(max(marks[i], marks[j]))}
-        reached.extend(left[near])
-        left = left[~near]
+def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[dict]:
+    """Pairs in different groups whose signatures agree that far, at most ``tries`` from each text.
+
+    Texts of smaller groups are tried with those of larger ones.  ``last`` tells
+    the pair with which a text has used up its tries, so it may have more.
+    """
+    roots, marks = (np.array([member[name] for member in cell], np.int64) for name in ("root", "mark"))
+    _, group, sizes = np.unique(roots, return_inverse=True, return_counts=True)
+    order = np.lexsort((marks, group, sizes[group]))
+    group, marks = group[order], marks[order]
+    signatures = np.stack([np.frombuffer(cell[i]["signature"], ">u2") for i in order])
+    starts = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, np.arange(len(cell)), 0))
+    tried = np.zeros(len(cell), np.int64)
+    left = np.arange(len(cell))
+    for hub in range(len(cell) - 1, 0, -1):
+        left = left[left < starts[hub]]
+        if not len(left):
+            return
+        near = left[(signatures[left] == signatures[hub]).mean(axis=1) >= agreement]
+        tried[near] += 1
+        for i in near:
+            yield {"a": int(min(marks[i], marks[hub])), "b": int(max(marks[i], marks[hub])), "last": bool(tried[i] == tries)}
+        left = left[tried[left] < tries]
 
 
 def mark_filter(marks: DataFrame, bits: int = FILTER_BITS) -> Callable[[np.ndarray], np.ndarray]:
@@ -113,23 +124,34 @@ def mark_filter(marks: DataFrame, bits: int = FILTER_BITS) -> Callable[[np.ndarr
     return passes
 
 
-def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group texts that are at least ``likeness`` alike, directly or through others.
+def pairs_to_try(texts: DataFrame, roots: DataFrame | None, agreement: float, tries: int) -> DataFrame:
+    """Pairs (``a``, ``b``, ``last``) of texts that share a band and could join two groups."""
 
-    Columns: id (NULL as the largest number), mark (hash of the text) and
-    group_id (the group's smallest id).
-    """
-    ensure_checkpoint_dir(documents.sparkSession)
+    @F.pandas_udf("array<struct<a:bigint,b:bigint,last:boolean>>")
+    def pairs(cells: pd.Series) -> pd.Series:
+        return pd.Series([list(open_pairs(cell, agreement, tries)) for cell in cells], dtype=object)
 
-    @F.pandas_udf("binary")
-    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sign = signer()
-        for texts in batches:
-            yield pd.Series([sign(text).tobytes() for text in texts], dtype=object)
+    if roots is None:
+        texts = texts.withColumn("root", F.col("mark"))
+    else:
+        texts = texts.join(roots.withColumnRenamed("vertex", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
+    width = 2 * BAND_ROWS
+    bands = F.array(*[
+        F.struct(F.lit(i).alias("table"), F.xxhash64(F.substring("signature", 1 + i * width, width)).alias("key"))
+        for i in range(PERMUTATIONS // BAND_ROWS)
+    ])
+    entries = texts.select(F.inline(bands), F.col("mark").alias("member"), "root")
+    mixed = entries.groupBy("table", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    crowded = entries.drop("root").join(mixed.select("table", "key"), ["table", "key"])
+    known = texts.select(F.col("mark").alias("member"), "signature", "root")
+    members = crowded.join(known, "member").select("table", "key", F.struct(F.col("member").alias("mark"), "signature", "root").alias("member"))
+    found = shared_cells(members).select(F.inline(pairs("cell")))
+    return found.groupBy("a", "b").agg(F.max("last").alias("last")).checkpoint()
 
-    @F.pandas_udf("array<struct<a:bigint,b:bigint>>")
-    def pairs(cells: pd.Series) -> pd.Series:
-        return pd.Series([list(spanning_pairs(cell, likeness - SLACK)) for cell in cells], dtype=object)
+
+def verified_links(rows: DataFrame, candidates: DataFrame, likeness: float) -> DataFrame:
+    """Those of the candidates (``a``, ``b``) whose shingle sets are that alike."""
+    passes = mark_filter(candidates.select(F.explode(F.array("a", "b")).alias("mark")))
 
     @F.pandas_udf("binary")
     def shingle_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -147,30 +169,51 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
         common = ((len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets)
         return pd.Series([both / (total - both) if total else 1.0 for both, total in common], dtype="float64")
 
-    rows = documents.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select("key.*", "text")
-    signed = rows.select("id", "mark", signature("text").alias("signature")).checkpoint()
-    texts = signed.groupBy("mark").agg(F.min("id").alias("smallest"), F.min("signature").alias("signature"))
-    width = 2 * BAND_ROWS
-    bands = F.array(*[
-        F.struct(F.lit(i).alias("table"), F.xxhash64(F.substring("signature", 1 + i * width, width)).alias("key"))
-        for i in range(PERMUTATIONS // BAND_ROWS)
-    ])
-    entries = texts.select(F.inline(bands), F.col("mark").alias("member"))
-    met = entries.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    crowded = entries.join(met, ["table", "key"]).join(texts.select(F.col("mark").alias("member"), "signature"), "member")
-    members = crowded.select("table", "key", F.struct(F.col("member").alias("mark"), "signature").alias("member"))
-    candidates = shared_cells(members).select(F.inline(pairs("cell"))).distinct().checkpoint()
-
-    passes = mark_filter(candidates.select(F.explode(F.array("a", "b")).alias("mark")))
     places = F.array(*[F.pmod(F.xxhash64("mark", F.lit(salt)), F.lit(FILTER_BITS)) for salt in (1, 2, 3)])
     sets = rows.select("mark", shingle_set("text", places).alias("shingles")).where("shingles is not null")
     sets = sets.groupBy("mark").agg(F.min("shingles").alias("shingles"))
-    links = (
+    return (
         candidates.join(sets.select(F.col("mark").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("mark").alias("b"), F.col("shingles").alias("of_b")), "b")
         .where(jaccard("of_a", "of_b") >= likeness).select("a", "b")
+        .checkpoint()
     )
+
+
+def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group texts that are at least ``likeness`` alike, directly or through others.
+
+    Columns: id (NULL as the largest number), mark (hash of the text) and
+    group_id (the group's smallest id).
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+
+    @F.pandas_udf("binary")
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sign = signer()
+        for texts in batches:
+            yield pd.Series([sign(text).tobytes() for text in texts], dtype=object)
+
+    rows = documents.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select("key.*", "text")
+    signed = rows.select("id", "mark", signature("text").alias("signature")).checkpoint()
+    texts = signed.groupBy("mark").agg(F.min("id").alias("smallest"), F.min("signature").alias("signature"))
+
+    tried = pairs_to_try(texts, None, likeness - SLACK, 1)
+    links = verified_links(rows, tried, likeness)
     roots = connected_components(links)
+    tries, more = 1, True
+    while more:
+        tries *= WIDER
+        candidates = pairs_to_try(texts, roots, likeness - SLACK, tries)
+        more = candidates.agg(F.max("last")).first()[0]
+        untried = candidates.join(tried, ["a", "b"], "left_anti").checkpoint()
+        if not untried.isEmpty():
+            found = verified_links(rows, untried, likeness)
+            if not found.isEmpty():
+                links = links.union(found)
+                roots = connected_components(links)
+            tried = tried.union(untried)
+
     grouped = texts.join(roots, texts["mark"] == roots["vertex"], "left").select("mark", "smallest", F.coalesce("root", "mark").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("smallest").alias("group_id"))
     return signed.select("id", "mark").distinct().join(grouped.join(ids, "root").select("mark", "group_id"), "mark")

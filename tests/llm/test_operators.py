@@ -177,6 +177,14 @@ def test_minhash_tells_long_texts_apart():
     assert (one == other).mean() < 0.05
 
 
+def test_minhash_finds_pairs_among_texts_on_one_template(spark):
+    line = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    texts = [" ".join((line("common", 300), line(f"own{pair}", 28), line(f"{end}{pair}", 13))) for pair in range(200) for end in "ab"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {row.id: row.group_id for row in minhash.near_duplicates(table).collect()}
+    assert groups == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_ascii_texts_split_like_any_other():
     import random
     import re
