@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import bpe, chat, credentials, minhash, mixing, passages, quality, simhash, suffixes
+from logsift.config import new_run_dir
+from logsift.llm import (
+    bpe, chat, clusters, collocations, credentials, minhash, mixing, passages, quality, simhash, suffixes, tokenfiles,
+)
 from logsift.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -83,3 +86,31 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     groups = minhash.near_duplicates(documents).groupBy(F.col("id").alias("doc_id")).agg(F.min("group_id").alias("group_id"))
     return minhash.edited_fingerprints(documents).join(groups, "doc_id", "left")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ids of all documents to binary files, and report what is read back from them."""
+    folder = new_run_dir(spark, "tokens") + "/files"
+    tokenfiles.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path(), folder)
+    found = tokenfiles.read_tokens(spark, folder).select(
+        "doc_id", "part", "number", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return tokenfiles.with_starts(found, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, with the distances summed over each cluster and over all."""
+    assigned, centroids = clusters.cluster(read_table(spark, tables_dir, "embeddings"), dims=64, k=40, rounds=5, salt="2:")
+    digests = [(i, clusters.centroid_digest(centroid)) for i, centroid in enumerate(centroids)]
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.join(sums.agg(F.sum("cluster_inertia").alias("inertia")))
+    sums = sums.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return assigned.join(F.broadcast(sums), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def phrase_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
