@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from logsift.config import ensure_checkpoint_dir
 
 LONGEST = 4
-BYTES_AT_ONCE = 1 << 24
+BYTES_AT_ONCE = 1 << 23
 BITS_EACH = 16
 MOST_BITS = 1 << 30
 BITMAP_BITS = 32768
@@ -73,7 +73,7 @@ def find_words(texts: pa.Array, seeds: np.ndarray) -> Words:
     starts = np.flatnonzero(word[1:-1] & (~word[:-2] | edge[:-1]))
     ends = np.flatnonzero(word[1:-1] & (~word[2:] | edge[1:])) + 1
     own = np.searchsorted(bounds, starts, "right") - 1
-    pieces = np.cumsum(kinds == 2, dtype=np.int64)[starts] + own
+    pieces = np.searchsorted(np.flatnonzero(kinds == 2), starts) + own
     lengths = ends - starts
     hashes = seeds[own] + lengths.astype(np.uint64)
     at = np.flatnonzero(lengths <= SHORT_WORD)
