@@ -16,6 +16,7 @@ import numpy as np
 
 BLOCK = 512
 FITTING = 0.9
+AT_ONCE = 1024 * BLOCK
 HEAD = np.dtype([("base", "<u4"), ("width", "u1"), ("zero", "u1"), ("exceptions", "<u2")])
 LANES = np.arange(64)
 
@@ -44,6 +45,11 @@ def unpack_bits(words: np.ndarray, width: int) -> np.ndarray:
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The blocks of these ids, and where each starts; the last number is where they end."""
+    parts = [part for at in range(0, len(ids), AT_ONCE) for part in _packed(ids[at : at + AT_ONCE])]
+    return np.cumsum([0, *map(len, parts)], dtype=np.int64), b"".join(parts)
+
+
+def _packed(ids: np.ndarray) -> list[bytes]:
     fill = ids[len(ids) // BLOCK * BLOCK :].min(initial=2**32 - 1)
     blocks = np.append(ids, np.full(-len(ids) % BLOCK, fill, np.uint32)).astype(np.uint64).reshape(-1, BLOCK)
     base = blocks.min(axis=1, keepdims=True)
@@ -64,11 +70,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     heads["base"], heads["width"], heads["exceptions"] = base[:, 0], widths, np.bincount(row, minlength=len(blocks))
     ends = np.cumsum(heads["exceptions"], dtype=np.int64)
     position = position.astype("<u2")
-    parts = [
+    return [
         b"".join((heads[i].tobytes(), bodies[i], position[start:end].tobytes(), high[start:end].tobytes()))
         for i, (start, end) in enumerate(zip((ends - heads["exceptions"]).tolist(), ends.tolist()))
     ]
-    return np.cumsum([0, *map(len, parts)], dtype=np.int64), b"".join(parts)
 
 
 def _places(starts: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

@@ -35,6 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.config import ensure_checkpoint_dir
 from logsift.llm import packing
 from logsift.llm.bpe import ASCII_PIECES, PIECES, WORD_START, byte_letters
 from logsift.operators.sequence import running_offsets
@@ -186,7 +187,9 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def with_starts(rows: DataFrame, folder: str) -> DataFrame:
     """Turn ``start``, counted within a file, into the number of ids of all documents before."""
     field = lambda i: F.conv(F.hex(F.substring("content", 9 + 8 * i, 8)), 16, 10).cast("bigint")
+    ensure_checkpoint_dir(rows.sparkSession)
     files = _files(rows.sparkSession, folder).select(field(0).alias("part"), field(1).alias("number"), field(3).alias("n"))
+    files = files.checkpoint()  # a few numbers for each file, so that files are read once for them
     parts = files.groupBy(F.lit(0).alias("all"), "part").agg(F.sum("n").alias("n"))
     parts = running_offsets(parts, ["all"], "part", F.col("n"), "before_part").select("part", "before_part")
     files = running_offsets(files, ["part"], "number", F.col("n"), "before_file").join(parts, "part")
