@@ -56,6 +56,12 @@ def ntz_to_epoch_seconds(ts: Column) -> Column:
     return F.unix_date(ts.cast("date")).cast("bigint") * SECONDS_PER_DAY + ntz_seconds_of_day(ts).cast("bigint")
 
 
+def ntz_to_epoch_micros(ts: Column) -> Column:
+    """UTC wall time -> epoch microseconds."""
+    fraction = (F.date_part(F.lit("SECOND"), ts) % 1 * 1_000_000).cast("bigint")
+    return ntz_to_epoch_seconds(ts) * 1_000_000 + fraction
+
+
 def floor_ntz(ts: Column, step_seconds: int) -> Column:
     """Floor wall time to a multiple of ``step_seconds`` counted from 1970-01-01.
 

@@ -99,6 +99,21 @@ def number_items(lines: DataFrame, chunk_span: int = 4096) -> DataFrame:
     return number_parsed(parse_lines(lines), chunk_span)
 
 
+def whole_file_items(files: DataFrame) -> DataFrame:
+    """Files read as a whole (``file_path, file_mtime, content``) -> numbered records, or one reject for a file.
+
+    A file must be exactly one JSON value, whatever its line breaks: an array
+    gives one record per element, any other value is one record, a blank file
+    gives nothing.  The value must fit in a task and in a VARIANT (128 MB).
+    """
+    cleaned = files.select("file_path", "file_mtime", clean_line(F.col("content")).alias("clean"))
+    items = cleaned.select("file_path", "file_mtime", "clean", F.explode(line_items(F.col("clean"))).alias("it"))
+    return items.select(
+        F.col("file_path").alias("filename"), "file_mtime", F.col("it.pos").cast("bigint").alias("row_number"),
+        F.coalesce(F.col("it.record"), F.col("clean")).alias("text"), F.col("it.reason").alias("reason"),
+    )
+
+
 def unwrap_outer_arrays(lines: DataFrame) -> DataFrame:
     """Every version of every file: one row per record, with its position in the line.
 

@@ -12,6 +12,8 @@ tables registered under their own names; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,6 +195,24 @@ GROUP BY 1, 2 ORDER BY hr DESC NULLS LAST, cnt DESC, http_status
 """
 
 
+def status_trend_for_days(by_day: DataFrame, first_day: str | dt.date, last_day: str | dt.date) -> DataFrame:
+    """``suspicious_status_trend`` of the days from ``first_day`` to ``last_day``, both included.
+
+    ``by_day`` is a table partitioned by ``event_date``, the date of
+    ``event_ts``; only the partitions of these days are read.
+    """
+    days = F.col("event_date").between(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date"))
+    return suspicious_status_trend(by_day.where(days))
+
+
+STATUS_TREND_FOR_DAYS_SQL = """
+SELECT date_trunc('hour', event_ts) AS hr, http_status, count(*) AS cnt
+FROM curated_events
+WHERE http_status IN (401, 403, 429) AND event_ts >= DATE '2026-03-08' AND event_ts < DATE '2026-03-15'
+GROUP BY 1, 2 ORDER BY hr DESC, cnt DESC, http_status
+"""
+
+
 END_TO_END_STATUS_TREND_SQL = """
 SELECT date_trunc('hour', make_timestamp(CAST(round(time_epoch) AS BIGINT) * 1000000)) AS hr, http_status, count(*) AS cnt
 FROM source_events WHERE http_status IN (401, 403, 429)

@@ -87,6 +87,17 @@ def load_folder(spark: SparkSession, table: RawTable, root: str, now: dt.datetim
     return load_lines(table, staging.read_lines(spark, root), now)
 
 
+def load_whole_files(table: RawTable, files: DataFrame, now: dt.datetime | None = None) -> int:
+    """Load files read as a whole (``staging.read_whole_files``), new paths only, as one batch.
+
+    For JSON files whose top-level array spans many lines, as pretty-printers write them.
+    """
+    new = files.join(table.file_log().select("file_path"), "file_path", "left_anti")
+    batch_id = table.next_batch_id()
+    table.write_batch(ingest.whole_file_items(new), new, batch_id, utc_now_literal(now))
+    return batch_id
+
+
 # ---- curate ------------------------------------------------------------------
 
 def write_curated(raw: DataFrame, path: str) -> DataFrame:
@@ -159,9 +170,10 @@ def replace_then_append(spark: SparkSession, first: DataFrame, second: DataFrame
 
 def write_daily_partitions(curated: DataFrame, path: str) -> None:
     """Write rows under ``event_date=`` folders; only the dates in this batch are replaced."""
-    # no shuffle: each task writes the days it holds, so a busy day is spread over many tasks
+    # few files for each day, and a busy day on several tasks
     (
         curated.withColumn("event_date", F.col("event_ts").cast("date"))
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -17,7 +17,7 @@ from logsift.functions import jsonpath
 from logsift.operators import classify, detections, digest, graph, ingest, labels, learn, profile, reports, sketches
 from logsift.operators import tables as table_ops
 from logsift.plans import flows
-from logsift.sources.rawtable import RawTable
+from logsift.sources.rawtable import FILE_BYTES, RawTable
 from logsift.sources.tables import read_table
 
 
@@ -164,6 +164,25 @@ def curated_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def status_trend_for_days(spark: SparkSession, tables_dir: str, first_day: str = "2026-03-08",
+                          last_day: str = "2026-03-14") -> DataFrame:
+    """Store curated events by day; report the suspicious statuses of some days from those days alone."""
+    path = new_run_dir(spark, "status_trend_for_days") + "/curated_by_day"
+    flows.write_daily_partitions(_t(spark, tables_dir, "curated_events"), path)
+    return reports.status_trend_for_days(flows.read_daily_partitions(spark, path), first_day, last_day)
+
+
+def raw_table_compaction(spark: SparkSession, tables_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite a raw table of many load batches into fewer, larger files; return its records afterwards."""
+    table = RawTable(spark, new_run_dir(spark, "raw_table_compaction") + "/raw")
+    table.take_over(_t(spark, tables_dir, "raw_events"))
+    before = table.data_files()
+    if table.compact(file_bytes) and table.data_files() > before:
+        raise RuntimeError("compaction left more files than before")
+    table.drop_superseded()
+    return table.records()
+
+
 def dedupe_curated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the curated table by its de-duplicated rows, only once they are completely written."""
     from logsift.sources.versioned import VersionedTable

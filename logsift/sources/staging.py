@@ -1,4 +1,4 @@
-"""Staged JSON files read as lines with lineage, and JSON exports.
+"""Staged JSON files, read as lines with lineage or as a whole, and file listings.
 
 ``read_lines`` reads every file under a folder as text lines and returns the
 shape of a staged-lines table: ``file_path`` (relative to the folder),
@@ -12,11 +12,18 @@ Split sizes come from a small aggregate, so no task sees a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logsift.functions.text import percent_decode_once
 
-def _relative(path_col, root: str):
+
+def _relative_uri(uri: Column, root: str) -> Column:
+    """As ``_relative``, for URIs with percent signs, as Spark gives them for all but binary files."""
+    return _relative(percent_decode_once(uri), root)
+
+
+def _relative(path_col: Column, root: str) -> Column:
     root = root.rstrip("/")
     # file paths come back as URIs (file:/..., hdfs://..., s3a://...); match on the root's tail
     return F.regexp_extract(path_col, "^.*?" + _escape(root) + "/(.*)$", 1)
@@ -40,10 +47,10 @@ def with_line_numbers(scan: DataFrame, root: str) -> DataFrame:
     splits = raw.groupBy("_uri", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     earlier = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    splits = splits.withColumn("file_path", _relative_uri(F.col("_uri"), root))
     return raw.join(splits.drop("_n"), ["_uri", "_block"]).select(
-        _relative(F.col("_uri"), root).alias("file_path"),
-        F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_mtime")), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-        .alias("file_mtime"),
+        "file_path",
+        _wall_time(F.col("_mtime")).alias("file_mtime"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
@@ -55,25 +62,54 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return with_line_numbers(scan, root)
 
 
-def write_text(df: DataFrame, column: str, path: str) -> None:
-    """Write one line per row of ``column`` to ``path``, replacing earlier output."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").option("compression", "none").text(path)
+def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as one row, read by one task: ``file_path, file_mtime, content``.
+
+    Empty files have an empty content.
+    """
+    scan = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    files = scan.select(
+        _relative_uri(F.col("_metadata.file_path"), root).alias("file_path"),
+        _wall_time(F.col("_metadata.file_modification_time")).alias("file_mtime"),
+        F.col("value").alias("content"),
+    )
+    return files.unionByName(_empty_files(scan, files, root).withColumn("content", F.lit("")))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Non-empty files under ``path`` with size and modification time (content is not read).
+    """Files under ``path`` with size and modification time, empty ones included (content is not read).
+
+    Hidden files (``_SUCCESS``, ``.crc``) are left out.
+    """
+    scan = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "[!_.]*").load(path)
+    )
+    files = scan.select(
+        _relative(F.col("path"), path).alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        _wall_time(F.col("modificationTime")).alias("last_modified"),
+    )
+    empty = _empty_files(scan, files, path).withColumnRenamed("file_mtime", "last_modified")
+    return files.unionByName(empty.withColumn("size_bytes", F.lit(0).cast("bigint")))
+
+
+def _wall_time(timestamp):
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def _empty_files(scan: DataFrame, found: DataFrame, root: str) -> DataFrame:
+    """Files that a scan lists but skips because they are empty: ``file_path, file_mtime``.
 
-    Hidden files (``_SUCCESS``, ``.crc``) and empty files are left out.
+    Only their names are looked up one by one, in the file system's own API.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "[!_.]*")
-        .load(path)
-        .select(
-            _relative(F.col("path"), path).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.timestamp_add("MICROSECOND", F.unix_micros(F.col("modificationTime")),
-                            F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("last_modified"),
-        )
+    spark = scan.sparkSession
+    listed = spark.createDataFrame([(name,) for name in scan.inputFiles()], "uri string")
+    listed = listed.withColumn("file_path", _relative_uri(F.col("uri"), root))
+    rows = []
+    for row in listed.join(found.select("file_path"), "file_path", "left_anti").toLocalIterator():
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(row["uri"]))
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        rows.append((row["file_path"], status.getModificationTime()))
+    return spark.createDataFrame(rows, "file_path string, millis bigint").select(
+        "file_path", F.timestamp_add("MILLISECOND", "millis", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("file_mtime")
     )

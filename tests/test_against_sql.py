@@ -18,6 +18,7 @@ CASES = {
     "latest_raw_events": (jobs.latest_raw_events, reports.LATEST_RAW_EVENTS_SQL),
     "curated_row_count": (jobs.curated_row_count, reports.CURATED_ROW_COUNT_SQL),
     "suspicious_status_trend": (jobs.suspicious_status_trend, reports.SUSPICIOUS_STATUS_TREND_SQL),
+    "status_trend_for_days": (jobs.status_trend_for_days, reports.STATUS_TREND_FOR_DAYS_SQL),
     "top_source_ips": (jobs.top_source_ips, reports.TOP_SOURCE_IPS_SQL),
     "latency_p95_by_sourcetype": (jobs.latency_p95_by_sourcetype, reports.LATENCY_P95_BY_SOURCETYPE_SQL),
     "latest_events_per_host": (jobs.latest_events_per_host, reports.LATEST_EVENTS_PER_HOST_SQL),

@@ -108,7 +108,7 @@ def test_file_listing_shows_sizes(spark, tmp_path):
     (tmp_path / "y.json").write_text("", encoding="utf-8")
     (tmp_path / "_SUCCESS").write_text("", encoding="utf-8")
     got = sorted((r.file_path, r.size_bytes) for r in list_files(spark, str(tmp_path)).collect())
-    assert got == [("a/x.json", 8)]
+    assert got == [("a/x.json", 8), ("y.json", 0)]
 
 
 def test_record_numbering_windows_are_per_chunk(spark):
