@@ -240,12 +240,16 @@ URI_ATTACK_PATTERNS = [
 ]
 
 
-def suspicious_uri_requests(curated: DataFrame, patterns=URI_ATTACK_PATTERNS) -> DataFrame:
+def uri_attacks(curated: DataFrame, patterns=URI_ATTACK_PATTERNS) -> DataFrame:
+    """One row for each event and attack pattern in its URI: ``src_ip, event_ts, pattern``."""
     decoded = F.lower(percent_decode_once(F.col("uri")))
     hits = F.array(*[F.when(F.col("_u").contains(p), F.lit(name)) for p, name in patterns])
     rows = curated.where(F.col("uri").isNotNull()).select("src_ip", "event_ts", decoded.alias("_u"))
-    matched = rows.select("src_ip", "event_ts", F.explode(F.array_compact(hits)).alias("pattern"))
-    return matched.groupBy("src_ip", "pattern").agg(
+    return rows.select("src_ip", "event_ts", F.explode(F.array_compact(hits)).alias("pattern"))
+
+
+def suspicious_uri_requests(curated: DataFrame, patterns=URI_ATTACK_PATTERNS) -> DataFrame:
+    return uri_attacks(curated, patterns).groupBy("src_ip", "pattern").agg(
         F.count(F.lit(1)).alias("hits"), F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
     )
 
@@ -261,8 +265,8 @@ def user_sessions(curated: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     rows = curated.where(
         F.col("event_ts").isNotNull() & F.col("user_name").isNotNull() & (F.col("user_name") != "-")
     ).select("user_name", "event_ts", "src_ip")
-    sec = timefn.ntz_to_epoch_seconds(F.col("event_ts"))
-    rows = rows.withColumn("_s", sec).withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds)))
+    micros = timefn.ntz_to_epoch_micros(F.col("event_ts"))
+    rows = rows.withColumn("_s", micros).withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_seconds * 1_000_000)))
     in_bucket = Window.partitionBy("user_name", "_b").orderBy("_s")
     rows = rows.withColumn("_prev", F.lag("_s").over(in_bucket))
     buckets = rows.groupBy("user_name", "_b").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
@@ -270,7 +274,7 @@ def user_sessions(curated: DataFrame, gap_seconds: int = 1800, bucket_seconds: i
     buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_user))
     rows = rows.join(buckets.select("user_name", "_b", "_prev_last"), ["user_name", "_b"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    rows = rows.withColumn("_new", prev.isNull() | (F.col("_s") - prev > gap_seconds))
+    rows = rows.withColumn("_new", prev.isNull() | (F.col("_s") - prev > gap_seconds * 1_000_000))
     upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_start_in", F.max(F.when(F.col("_new"), F.col("_s"))).over(upto))
     # saved once: both the carried starts and the final grouping read these rows

@@ -16,9 +16,11 @@ from logsift.functions import timefn
 from logsift.operators import ingest
 from logsift.operators.curate import curate_records
 from logsift.operators.envelope import envelope_json
+from logsift.operators.standardize import standardize
 from logsift.schema import CURATED_COLUMNS, CURATED_SCHEMA, SOURCE_COLUMNS
 from logsift.sources import staging
 from logsift.sources.rawtable import RawTable
+from logsift.sources.versioned import VersionedTable
 
 
 def utc_now_literal(now: dt.datetime | None = None):
@@ -154,6 +156,17 @@ def envelope_round_trip(source: DataFrame, work: str) -> DataFrame:
     return columns.join(counted, "column", "left").na.fill(0, ["compared", "mismatches"])
 
 
+def replace_standard_events(raw: DataFrame, root: str) -> VersionedTable:
+    """Replace the standardised event table under ``root``, only once it is complete.
+
+    Records that are no JSON objects are quarantined in the same table
+    (``usable`` is false; ``filename``, ``row_number`` and ``raw`` say which).
+    """
+    table = VersionedTable(raw.sparkSession, root)
+    table.replace(standardize(raw), expected_rows=raw.select("filename", "row_number").distinct().count())
+    return table
+
+
 # ---- table writes --------------------------------------------------------------
 
 def replace_then_append(spark: SparkSession, first: DataFrame, second: DataFrame, path: str) -> DataFrame:

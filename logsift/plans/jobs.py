@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logsift.config import new_run_dir
 from logsift.functions import jsonpath
-from logsift.operators import classify, detections, digest, graph, ingest, labels, learn, profile, reports, sketches
+from logsift.operators import brief, classify, detections, digest, graph, incidents, ingest, labels, learn, profile, reports, sketches, standardize
 from logsift.operators import tables as table_ops
 from logsift.plans import flows
 from logsift.sources.rawtable import FILE_BYTES, RawTable
@@ -238,6 +238,8 @@ new_ip_for_user = _curated_report(detections.new_ip_for_user)
 user_sessions = _curated_report(detections.user_sessions)
 silent_hosts = _curated_report(detections.silent_hosts)
 suspicious_uri_requests = _curated_report(detections.suspicious_uri_requests)
+spray_then_signin = _curated_report(incidents.spray_then_signin)
+incident_cases = _curated_report(incidents.incident_cases)
 exfiltration_outliers = _curated_report(detections.exfiltration_outliers)
 hourly_volume_anomalies = _curated_report(detections.hourly_volume_anomalies)
 stratified_event_sample = _curated_report(table_ops.stratified_sample)
@@ -254,6 +256,27 @@ def approx_distinct_users_per_ip(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def daily_security_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What happened on each day, with threats as the rules see them."""
+    return brief.daily_security_brief(_t(spark, tables_dir, "curated_events"), classify.rule_label(_rules(spark, tables_dir)))
+
+
+def curation_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standardize.curation_loss_report(_t(spark, tables_dir, "raw_events"))
+
+
+def standardized_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the analysis-ready event table beside its quarantine; return its events."""
+    table = flows.replace_standard_events(_t(spark, tables_dir, "raw_events"), new_run_dir(spark, "standardized_event_table"))
+    return table.read().where("usable").select(*standardize.STANDARD_COLUMNS)
+
+
+def indicator_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the raw archive mentions addresses that sent attack URIs."""
+    attackers = detections.suspicious_uri_requests(_t(spark, tables_dir, "curated_events"))
+    return incidents.indicator_sweep(_t(spark, tables_dir, "raw_events"), attackers.select(F.col("src_ip").alias("indicator")))
+
+
 def heavy_hitter_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_t(spark, tables_dir, "curated_events"), "src_ip")
 

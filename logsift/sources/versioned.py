@@ -51,12 +51,15 @@ class VersionedTable:
         head = self.current()
         return 0 if head is None else int(head["version"]) + 1
 
-    def replace(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; it becomes current only once fully written."""
+    def replace(self, df: DataFrame, expected_rows: int | None = None) -> int:
+        """Write ``df`` as the next version; it becomes current only once fully written, with the rows expected."""
         version = self._next()
         path = f"{self.root}/data/version={version}"
         df.write.mode("overwrite").parquet(path)
-        self._commit(version, path, self.spark.read.parquet(path).count())
+        rows = self.spark.read.parquet(path).count()
+        if expected_rows not in (None, rows):
+            raise RuntimeError(f"{rows} rows written, {expected_rows} expected; the table is unchanged")
+        self._commit(version, path, rows)
         return version
 
     def read(self) -> DataFrame:

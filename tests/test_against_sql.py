@@ -3,7 +3,7 @@
 import pytest
 
 from support import as_bag, duck, tables
-from logsift.operators import detections, digest, ingest, labels, reports
+from logsift.operators import brief, detections, digest, incidents, ingest, labels, reports
 from logsift.operators import tables as table_ops
 from logsift.operators import curate
 from logsift.plans import flows, jobs
@@ -37,6 +37,9 @@ CASES = {
     "new_ip_for_user": (jobs.new_ip_for_user, detections.NEW_IP_FOR_USER_SQL),
     "user_sessions": (jobs.user_sessions, detections.USER_SESSIONS_SQL),
     "silent_hosts": (jobs.silent_hosts, detections.SILENT_HOSTS_SQL),
+    "spray_then_signin": (jobs.spray_then_signin, incidents.SPRAY_THEN_SIGNIN_SQL),
+    "incident_cases": (jobs.incident_cases, incidents.INCIDENT_CASES_SQL),
+    "daily_security_brief": (jobs.daily_security_brief, brief.DAILY_SECURITY_BRIEF_SQL),
     "exfiltration_outliers": (jobs.exfiltration_outliers, detections.EXFILTRATION_OUTLIERS_SQL),
     "hourly_volume_anomalies": (jobs.hourly_volume_anomalies, detections.HOURLY_VOLUME_ANOMALIES_SQL),
     "ip_first_last_seen": (jobs.ip_first_last_seen, reports.IP_FIRST_LAST_SEEN_SQL),
