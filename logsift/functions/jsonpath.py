@@ -12,6 +12,10 @@ gives NULL.  Failed casts never raise.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,3 +66,34 @@ def typed_at(variant: Column, path: str, type_name: str) -> Column:
     if type_name == "string":
         return text_at(variant, path)
     return F.try_variant_get(variant, path, type_name)
+
+
+def canonical_json(text: Column) -> Column:
+    """One text for all JSON texts of equal value: ``100``, ``1e2`` and ``100.0`` are the same number.
+
+    Texts that are not JSON, or repeat a member name, stay as they are.  Spark
+    keeps a number's notation, so this runs in Python; use it on few rows.
+    """
+    @F.pandas_udf("string")
+    def canonical(texts: pd.Series) -> pd.Series:
+        def number(digits: str) -> dict:
+            sign, figures, exponent = Decimal(digits).as_tuple()
+            shown = "".join(map(str, figures)).lstrip("0")
+            kept = shown.rstrip("0")
+            return {"": [sign if kept else 0, kept, exponent + len(shown) - len(kept) if kept else 0]}
+
+        def members(pairs: list) -> dict:
+            if len(dict(pairs)) < len(pairs):
+                raise ValueError("an object repeats a member name")
+            return {"members": dict(pairs)}
+
+        def one(text: str | None) -> str | None:
+            try:
+                value = json.loads(text, parse_int=number, parse_float=number, object_pairs_hook=members)
+                return json.dumps(value, sort_keys=True)
+            except (TypeError, ValueError, RecursionError):
+                return text
+
+        return texts.map(one)
+
+    return canonical(text)

@@ -89,17 +89,23 @@ FROM raw_events GROUP BY filename
 
 
 def raw_duplicate_loads(raw: DataFrame) -> DataFrame:
-    canon = F.coalesce(F.to_json(jsonpath.parse(F.col("raw"))), F.col("raw"))
-    return (
-        raw.withColumn("_canon", canon)
-        .groupBy("filename", "row_number")
-        .agg(
-            F.count(F.lit(1)).alias("loads"),
-            F.min("ingest_ts").alias("first_ingest_ts"),
-            F.max("ingest_ts").alias("last_ingest_ts"),
-            (F.min("_canon") == F.max("_canon")).alias("same_record"),
-        )
-        .where(F.col("loads") > 1)
+    """Records loaded more than once, and whether all copies are equal as JSON (numbers by value).
+
+    Only copies whose texts differ are parsed.
+    """
+    key = ["filename", "row_number"]
+    text = F.xxhash64("raw")
+    repeated = raw.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.min("ingest_ts").alias("first_ingest_ts"),
+        F.max("ingest_ts").alias("last_ingest_ts"),
+        (F.min(text) == F.max(text)).alias("same_text"),
+    ).where(F.col("loads") > 1)
+    differing = raw.join(repeated.where(~F.col("same_text")).select(*key), key, "left_semi")
+    value = F.sha2(jsonpath.canonical_json(F.col("raw")), 256)
+    values = differing.groupBy(*key).agg((F.min(value) == F.max(value)).alias("same_value"))
+    return repeated.join(values, key, "left").select(
+        *key, "loads", "first_ingest_ts", "last_ingest_ts", F.coalesce("same_value", "same_text").alias("same_record")
     )
 
 

@@ -1,12 +1,8 @@
-"""Heavy hitters in one pass with bounded memory (mergeable Misra-Gries).
+"""Heavy hitters in one pass with bounded memory, from Spark's mergeable top-k sketches.
 
-Each task keeps at most ``k`` counters while it streams its Arrow batches:
-batch counts are added in and, when more than ``k`` keys are held, the
-(k+1)-th largest count is subtracted from all and non-positive ones dropped.
-Task summaries are merged the same way in one shuffle of at most
-``tasks * k`` rows.  Every decrement removes at least k+1 from the total, so
-a key's counter undercounts by at most ``(N - sum(counters)) / (k+1)``.
-Adding that bound gives an estimate ``f <= estimate <= f + N/(k+1)``.
+A sketch tracks at most ``tracked`` keys and overcounts a key by at most
+3.5 / ``tracked`` of all rows, also after sketches are merged.  Sketches are
+merged in two steps, so no task gets one from every input split.
 """
 
 from __future__ import annotations
@@ -14,46 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.config import ensure_checkpoint_dir
+MERGED_AT_ONCE = 256
 
 
-def _prune(counts, k: int):
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Keys with at least ``phi`` of all rows by their ``estimate`` (NULL keys ignored).
 
-
-def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, k: int = 2000) -> DataFrame:
-    """Keys whose estimated count is at least ``phi * N`` (NULL keys ignored), with ``estimate``."""
-    import pandas as pd
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            keys = pdf[column].dropna()
-            total += len(keys)
-            if len(keys):
-                counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-                counters = _prune(counters, k)
-        out = pd.DataFrame({"key": counters.index.astype(str), "cnt": counters.values.astype("int64")})
-        out["total"] = 0
-        yield pd.concat([out, pd.DataFrame({"key": [None], "cnt": [0], "total": [total]})], ignore_index=True)
-
-    partial = df.select(column).mapInPandas(summarize, "key string, cnt long, total long")
-    ensure_checkpoint_dir(df.sparkSession)
-    # the merged summary is small (at most tasks * k rows); saving it keeps the scan to one pass
-    merged = partial.groupBy("key").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")).checkpoint(eager=True)
-    ranked = merged.where(F.col("key").isNotNull())
-    top = ranked.orderBy(F.desc("cnt")).limit(k + 1)
-    cut_row = top.agg(F.min("cnt").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    cut = cut_row["m"] if cut_row["n"] > k else 0
-    n_total = merged.where(F.col("key").isNull()).agg(F.sum("total")).first()[0] or 0
-    kept = top.withColumn("cnt", F.col("cnt") - F.lit(cut)).where(F.col("cnt") > 0)
-    kept_sum = kept.agg(F.sum("cnt")).first()[0] or 0
-    slack = (n_total - kept_sum) // (k + 1)
-    return kept.select(
-        F.col("key").alias(column), (F.col("cnt") + F.lit(slack)).cast("bigint").alias("estimate")
-    ).where(F.col("estimate") >= F.lit(phi * n_total))
+    Every key with that share is reported: estimates are never too low.
+    """
+    keys = df.select(F.col(column).alias("key")).where("key is not null")
+    share = F.pmod(F.spark_partition_id(), F.lit(MERGED_AT_ONCE))
+    parts = keys.groupBy(share.alias("share")).agg(
+        F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")).where("n > 0")
+    top = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {min(tracked, int(2 / phi))})")).alias("top"))
+    return top.select(F.col("top.item").alias(column), F.col("top.count").alias("estimate"), "n").where(
+        F.col("estimate") >= F.lit(phi) * F.col("n")
+    ).drop("n")

@@ -47,3 +47,20 @@ def test_a_line_is_one_json_value(spark, line, records, reason):
     items = spark.createDataFrame([(line,)], "line string").select(ingest.line_items(F.col("line"))).first()[0]
     assert [item["record"] for item in items if item["reason"] is None] == records
     assert [item["reason"] for item in items if item["reason"]] == ([reason] if reason else [])
+
+
+def test_copies_are_compared_by_value(spark):
+    import datetime as dt
+
+    from logsift.operators import reports
+
+    copies = [  # made-up records, loaded twice
+        ('{"a": 100, "b": [1.50, 0]}', '{"b":[15e-1,-0.0],"a":1e2}', True), ('{"a":10000000}', '{"a":1.0E7}', True),
+        ('{"a":"1.0"}', '{"a":"1.00"}', False), ('{"a":1}', '{"a":true}', False), ("{", "{", True), ("{", "{ ", False),
+        ('{"a":1,"a":1}', '{"a":1}', False), ('{"a":null}', "{}", False), ('"\\u00e9"', '"é"', True),
+    ]
+    rows = [("f", i, dt.datetime(2026, 3, day), pair[day - 1]) for i, pair in enumerate(copies) for day in (1, 2)]
+    rows.append(("f", 99, dt.datetime(2026, 3, 1), "1"))
+    raw = spark.createDataFrame(rows, "filename string, row_number long, ingest_ts timestamp_ntz, raw string")
+    got = {r.row_number: r.same_record for r in reports.raw_duplicate_loads(raw).collect()}
+    assert got == {i: same for i, (_, _, same) in enumerate(copies)}
