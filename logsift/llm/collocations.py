@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from logsift.config import ensure_checkpoint_dir
 
 LONGEST = 4
-BYTES_AT_ONCE = 1 << 23
+BYTES_AT_ONCE = 1 << 21
 BITS_EACH = 16
 MOST_BITS = 1 << 30
 BITMAP_BITS = 32768
