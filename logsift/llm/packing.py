@@ -16,7 +16,7 @@ import numpy as np
 
 BLOCK = 512
 FITTING = 0.9
-AT_ONCE = 1024 * BLOCK
+AT_ONCE = 256 * BLOCK
 HEAD = np.dtype([("base", "<u4"), ("width", "u1"), ("zero", "u1"), ("exceptions", "<u2")])
 LANES = np.arange(64)
 

@@ -43,10 +43,10 @@ from logsift.operators.sequence import running_offsets
 HEADER = ">8s4Q"
 HEADER_BYTES = struct.calcsize(HEADER)
 MAGIC = b"TOKENS01"
-IDS_PER_FILE = 1 << 24
+IDS_PER_FILE = 1 << 22
 NULL_ID = -(2**63)
-TEXTS_AT_ONCE = 500
-REMEMBERED = 1 << 18
+TEXTS_AT_ONCE = 100
+REMEMBERED = 1 << 17
 LONGEST = 48
 
 
