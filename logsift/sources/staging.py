@@ -12,6 +12,9 @@ Split sizes come from a small aggregate, so no task sees a whole file.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +27,9 @@ def _relative_uri(uri: Column, root: str) -> Column:
 
 
 def _relative(path_col: Column, root: str) -> Column:
-    root = root.rstrip("/")
-    # file paths come back as URIs (file:/..., hdfs://..., s3a://...); match on the root's tail
-    return F.regexp_extract(path_col, "^.*?" + _escape(root) + "/(.*)$", 1)
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text.split(":", 1)[1] if "://" in text or text.startswith("file:") else text)
+    # file:/data, file:///data and /data are one folder, so only the path within the file system counts
+    path = re.escape(urlsplit(root).path.rstrip("/"))
+    return F.regexp_extract(path_col, f"^.*?{path}/(.*)$", 1)
 
 
 def with_line_numbers(scan: DataFrame, root: str) -> DataFrame:

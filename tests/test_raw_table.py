@@ -10,7 +10,7 @@ from support import as_bag, tables
 from logsift.operators import reports
 from logsift.plans import flows, jobs
 from logsift.sources.rawtable import RawTable
-from logsift.sources.staging import list_files, read_whole_files
+from logsift.sources.staging import list_files, read_lines, read_whole_files
 
 T0 = dt.datetime(2026, 3, 1)
 LINES = "file_path string, file_mtime timestamp_ntz, line_no bigint, line string"
@@ -57,6 +57,9 @@ def test_a_listing_has_empty_files(spark, tmp_path):
     (tmp_path / "full.json").write_text("{}")
     listed = {r.file_path: r for r in list_files(spark, str(tmp_path)).collect()}
     assert {name: row.size_bytes for name, row in listed.items()} == {"a b/empty%20.json": 0, "full.json": 2}
+    for root in (f"file:{tmp_path}", f"file://{tmp_path}/"):
+        assert {r.file_path for r in list_files(spark, root).collect()} == set(listed)
+        assert {r.file_path for r in read_lines(spark, root).collect()} == {"full.json"}
     mtime = dt.datetime.fromtimestamp((tmp_path / "a b" / "empty%20.json").stat().st_mtime, dt.timezone.utc).replace(tzinfo=None)
     assert abs(listed["a b/empty%20.json"].last_modified - mtime) < dt.timedelta(seconds=1)
 
