@@ -9,9 +9,10 @@ parts do, and how often its commonest extension does.
 
 A phrase is frequent only if its words and word pairs are.  A first pass over
 the texts therefore counts hashes of words and pairs, and marks the frequent
-ones in a bitmap of bounded size; the second pass skips phrases with a part that
-is not marked.  A hash that two pairs share, or a full bitmap, lets more phrases
-into the count, but never loses one.
+ones in a bitmap of bounded size.  A second pass does the same for longer phrases
+of marked parts, and the third counts the marked phrases by their words.  A hash
+that two phrases share, or a full bitmap, lets more phrases into the count, but
+never loses one.
 
 ASCII letters count as lower-case.  Phrases do not cross ``.,;:!?`` or line
 breaks; words are parted by spaces and tabs.  Languages are counted apart; NULL
@@ -109,24 +110,49 @@ def _joined(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return _mixed(hashes * np.uint64(3) + following)
 
 
-def frequent_parts(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap, as bytes, of the hashes of all words and word pairs that occur ``least`` times in a language."""
+def _is_marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    places = hashes & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def marked_phrases(words: Words, bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Phrases of marked words and pairs: for each length, where they start and their hashes."""
+    pair = np.append(words.pieces[1:] == words.pieces[:-1], False)
+    pair[pair] = _is_marked(_joined(words.hashes[:-1], words.hashes[1:])[pair[:-1]], bitmap)
+    at = np.flatnonzero(_is_marked(words.hashes, bitmap))
+    hashes = words.hashes[at]
+    yield 1, at, hashes
+    for length in range(2, LONGEST + 1):  # a marked pair adds a word to a phrase
+        longer = pair[at + length - 2]
+        at = at[longer]
+        hashes = _joined(hashes[longer], words.hashes[at + length - 1])
+        yield length, at, hashes
+
+
+def _frequent(texts: DataFrame, least: int, marked=None) -> DataFrame:
+    """Hashes of all frequent words and pairs, or of the longer phrases that are made of ``marked`` ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, block in _blocks(batches):
             words = find_words(block, _language_seeds(langs))
-            pairs = np.flatnonzero(words.pieces[1:] == words.pieces[:-1])
-            both = np.concatenate([words.hashes, _joined(words.hashes[pairs], words.hashes[pairs + 1])])
-            found, n = np.unique(both, return_counts=True)
+            if marked is None:
+                pairs = np.flatnonzero(words.pieces[1:] == words.pieces[:-1])
+                hashes = [words.hashes, _joined(words.hashes[pairs], words.hashes[pairs + 1])]
+            else:
+                hashes = [own for length, _, own in marked_phrases(words, marked.value) if length > 2]
+            found, n = np.unique(np.concatenate(hashes), return_counts=True)
             yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64), "n": n})
 
     counts = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least).select("hash").checkpoint()
+    return counts.where(F.col("n") >= least).select("hash").checkpoint()
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
     bits = BITMAP_BITS
-    while bits < min(BITS_EACH * frequent.count(), MOST_BITS):
+    while bits < min(BITS_EACH * hashes.count(), MOST_BITS):
         bits *= 2
     place = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")
     )
     bitmap = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
@@ -135,21 +161,21 @@ def frequent_parts(texts: DataFrame, least: int) -> np.ndarray:
     return bitmap.ravel()
 
 
+def frequent_phrases(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap, as bytes, of the hashes of all phrases that occur ``least`` times in a language."""
+    short = _frequent(texts, least)
+    longer = _frequent(texts, least, texts.sparkSession.sparkContext.broadcast(_bitmap(short)))
+    return _bitmap(short.unionByName(longer))
+
+
 def merged_stripes(texts: DataFrame, least: int) -> DataFrame:
     """How often each word follows each prefix: ``lang, prefix, next, n``, if ``least`` times or more.
 
     The words themselves follow the empty prefix; the number of all words stands under an empty word.
     """
-    marked = texts.sparkSession.sparkContext.broadcast(frequent_parts(texts, least))
+    marked = texts.sparkSession.sparkContext.broadcast(frequent_phrases(texts, least))
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = marked.value
-        size = np.uint64(8 * len(bitmap) - 1)
-
-        def is_marked(hashes: np.ndarray) -> np.ndarray:
-            places = hashes & size
-            return (bitmap[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
         for langs, block in _blocks(batches):
             words = find_words(block, _language_seeds(langs))
             text, langs = words.data.tobytes(), langs.to_pylist()
@@ -158,17 +184,10 @@ def merged_stripes(texts: DataFrame, least: int) -> DataFrame:
                 totals[lang] += n
             own, counts = list(totals), list(totals.values())
             prefixes, following = [""] * len(own), [""] * len(own)
-            pair = np.append(words.pieces[1:] == words.pieces[:-1], False)
-            pair[pair] = is_marked(_joined(words.hashes[:-1], words.hashes[1:])[pair[:-1]])
-            at = np.flatnonzero(is_marked(words.hashes))
-            hashes = words.hashes[at]
-            for length in range(1, LONGEST + 1):
-                if length > 1:  # a marked pair adds a word to a phrase
-                    longer = pair[at + length - 2]
-                    at = at[longer]
-                    hashes = _joined(hashes[longer], words.hashes[at + length - 1])
-                _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                for i, times in zip(at[first].tolist(), n.tolist()):
+            for length, at, hashes in marked_phrases(words, marked.value):
+                known = _is_marked(hashes, marked.value)
+                _, first, n = np.unique(hashes[known], return_index=True, return_counts=True)
+                for i, times in zip(at[known][first].tolist(), n.tolist()):
                     phrase = [text[a:b].decode() for a, b in zip(words.starts[i : i + length], words.ends[i : i + length])]
                     own.append(langs[words.texts[i]])
                     prefixes.append(" ".join(phrase[:-1]))
