@@ -27,38 +27,70 @@ RECORD = (
     "warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
     "source_digest string, block_digest string, content_type string, content_length bigint, headers string, content string"
 )
+# A tag pattern is only used on text that ends with ">", so it finds its end at once and long pages take linear time.
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+BLOCKS = "p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr"
+TAG = re.compile(rf"<(?:/?({BLOCKS})\b|[/!?a-zA-Z])[^>]*>", re.I)
+TITLE, TITLE_END = re.compile(r"<title[^>]*>", re.I), re.compile("</title", re.I)
+PAGE, LANGUAGE = re.compile(r"<html\b[^>]*>", re.I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+ANCHOR, ADDRESS = re.compile(r"<a\b[^>]*>", re.I), re.compile(r"\bhref\s*=\s*", re.I)
+VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 
 def digest(data: bytes) -> str:
     return "sha1:" + b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def plain(text: str) -> str:
+    """``text`` with character references resolved; numbers beyond all characters are cut to eight digits first."""
+    return unescape(LONG_NUMBER.sub(r"&#\1", text))
+
+
+def tagged(html: str) -> str:
+    """The part that can hold whole tags."""
+    return html[: html.rfind(">") + 1]
+
+
 def visible_text(html: str) -> str:
     """Text outside of tags, one line per block, white space collapsed."""
-    text = unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", html))))
+    shown = UNSEEN.sub(" ", html)
+    head = tagged(shown)
+    text = plain(TAG.sub(lambda tag: "\n" if tag[1] else "", head) + shown[len(head) :])
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def title(html: str) -> str | None:
+    start = TITLE.search(tagged(html))
+    end = start and TITLE_END.search(html, start.end())
+    return html[start.end() : end.start()] if end else None
+
+
+def language(html: str) -> str | None:
+    found = (LANGUAGE.search(tag[0]) for tag in PAGE.finditer(tagged(html)))
+    return next((match[1] for match in found if match), None)
+
+
 def links(html: str, base: str | None) -> Iterator[str]:
-    for match in LINK.finditer(html):
-        target = unescape(match[1] or match[2] or match[3] or "").strip()
-        try:
-            yield urljoin(base or "", target)
-        except ValueError:  # not an address
-            yield target
+    """Absolute addresses of the page's links, in order.  A quoted address may hold a ``>``."""
+    tags, at = tagged(html), 0
+    while tag := ANCHOR.search(tags, at):
+        at = tag.end()
+        name = ADDRESS.search(tags, tag.start(), at)
+        value = name and VALUE.match(html, name.end())
+        if value:
+            at = max(at, value.end())
+            target = plain(value[1] or value[2] or value[3] or "").strip()
+            try:
+                yield urljoin(base or "", target)
+            except ValueError:  # not an address
+                yield target
 
 
 def page_fields(html: str, uri: str | None, http_headers: str) -> str:
     """Metadata as ``name: value`` lines."""
-    fields = [("title", m[1]) for m in [TITLE.search(html)] if m] + [("language", m[1]) for m in [LANGUAGE.search(html)] if m]
-    fields = [(name, unescape(value)) for name, value in fields]
+    fields = [(name, plain(value)) for name, value in (("title", title(html)), ("language", language(html))) if value is not None]
     fields += [("http-header", line) for line in http_headers.splitlines() if line.strip()]
     fields += [("outlink", link) for link in dict.fromkeys(links(html, uri))]
     return "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields)

@@ -6,6 +6,7 @@ All texts, chat turns, addresses and credentials here are made up for the tests.
 import hashlib
 import os
 import re
+import time
 
 import pytest
 
@@ -77,6 +78,33 @@ def test_warc_records_refer_to_their_response(spark):
     assert found["conversion", None].content == "" and len(found) == 4
 
 
+def test_warc_fields_of_odd_pages():
+    assert warc.title("<TITLE x=1>a <b>b</b></title></title>") == "a <b>b</b>" and warc.title("<title>never ends") is None
+    assert warc.language("<html><html class=x lang = 'pt-BR'>") == "pt-BR" and warc.language("<html lang=en") is None
+    page = """<a name=x><a href=a>1</a><abbr href=no><A class="b" HREF='b?x=1&amp;y=2'>2<a href="c>d">3</a><a href=//[bad>4<a href="open>5"""
+    assert list(warc.links(page, "http://e.example/f/")) == [
+        "http://e.example/f/a", "http://e.example/f/b?x=1&y=2", "http://e.example/f/c>d", "//[bad", 'http://e.example/f/"open']
+    assert warc.visible_text("a<p class=x>b<i>c</i> 1 < 2 <!-- no --> &lt;<br/>d<script>x</script><em unfinished") == "a\nbc 1 < 2 <\nd <em unfinished"
+    assert warc.visible_text(f"&#{'0' * 6000}65; &#{'9' * 6000};") == "A \ufffd"
+
+
+@pytest.mark.parametrize("part", ["<title>", "<title ", "<html ", "<html lang ", "<a ", "<a href=\"", "<a href=' ", "<p ", "<x ", "<!--", "<script ", "</script ", "&#1"])
+@pytest.mark.parametrize("end", ["", "<p>", ">"])
+def test_warc_time_is_linear_in_the_page(part, end):
+    page = part * (1_000_000 // len(part)) + end  # a made-up page
+    start = time.process_time()
+    warc.page_fields(page, "http://a.example/", "")
+    warc.visible_text(page)
+    assert time.process_time() - start < 5
+
+
+def test_warc_records_of_an_empty_table_and_with_other_columns(spark):
+    names = "record_id string, target_uri string, warc_date string, http_headers string, payload string, content string, headers int"
+    assert warc.derive_records(spark.createDataFrame([], names)).count() == 0
+    rows = warc.derive_records(spark.createDataFrame([("r", "u", "d", "h", "<p>text", "other", 1)] * 2, names)).collect()
+    assert sorted(row.content for row in rows) == ["http-header: h\r\n"] * 2 + ["text"] * 2
+
+
 def test_secrets_live_and_widely_copied(spark, documents, empty):
     found = by_id(credentials.rated_spans(documents).withColumn("spans", credentials.span_list("secrets")))
     assert found[11].spans == "assign:0:49,hex:9:49" and found[6].spans == "" and all(s.live for s in found[11].secrets)
