@@ -126,10 +126,11 @@ FROM d a WHERE a.events >= 50 AND a.day + 1 <= (SELECT CAST(max(event_ts) AS DAT
 
 
 def exfiltration_outliers(curated: DataFrame, ratio: int = 10, min_bytes: int = 100_000_000) -> DataFrame:
+    ensure_checkpoint_dir(curated.sparkSession)
     rows = curated.where(F.col("user_name").isNotNull() & F.col("event_ts").isNotNull() & F.col("bytes_out").isNotNull())
     days = rows.groupBy("user_name", F.col("event_ts").cast("date").alias("day")).agg(
         F.sum("bytes_out").alias("bytes_day")
-    )
+    ).checkpoint()  # read for the medians and for the result
     medians = exact_lower_median(days)
     return days.join(medians, "user_name").where(
         (F.col("bytes_day") >= F.col("median_day") * ratio) & (F.col("bytes_day") >= min_bytes)

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.config import ensure_checkpoint_dir
 from logsift.functions.text import classifier_text, mask_digits, summary_line
 
 TOP_TYPE = "array<struct<template:string,cnt:bigint>>"
@@ -70,9 +71,11 @@ def top_templates(df: DataFrame, group_cols: list[str], template: Column, k: int
     """Per group: events, distinct_templates and the ``k`` commonest templates (ties by text).
 
     Groups come from every row, so a group whose templates are all NULL still
-    appears, with 0, 0 and a NULL list.
+    appears, with 0, 0 and a NULL list.  The counts are saved, so the rows are
+    scanned and masked once.
     """
-    counts = df.groupBy(*group_cols, template.alias("template")).agg(F.count(F.lit(1)).alias("cnt"))
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*group_cols, template.alias("template")).agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
     rank = Window.partitionBy(*group_cols).orderBy(F.desc("cnt"), F.asc("template"))
     top = (
         counts.where(F.col("template").isNotNull())
@@ -167,8 +170,6 @@ def summarize_with_model(
     """
     import pandas as pd
 
-    from logsift.config import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     keys = list(group_cols) or ["_all"]
     base = df if group_cols else df.withColumn("_all", F.lit(0))

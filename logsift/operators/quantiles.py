@@ -6,7 +6,8 @@ computed in integer arithmetic, so ``ceil`` is exact.
 
 Nothing here sorts a whole group in one task:
 
-1. the input is reduced to (group, value, count) with a map-side combine;
+1. the input is reduced to (group, value, count) with a map-side combine, and
+   these counts are saved, so the input is scanned once;
 2. values fall into order-preserving buckets (``value >> bucket_bits``), and
    the per-bucket totals (a small table) give, for each quantile, the one
    bucket holding its rank and the number of values before it;
@@ -22,6 +23,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsift.config import ensure_checkpoint_dir
+
 
 def _rank(n, q) -> object:
     frac = Fraction(q).limit_denominator(10**6)
@@ -43,8 +46,9 @@ def exact_quantiles(
     ``extra_aggs(value, rows)`` may return more aggregate columns computed from
     the (value, row count) table, so totals need no second pass over the input.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     g = list(group_cols)
-    counts = df.groupBy(*g, F.col(value_col).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.groupBy(*g, F.col(value_col).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
 
     # per-group totals straight from the counts
     totals_aggs = [F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_rows"))), F.lit(0)).alias("_n")]

@@ -23,7 +23,10 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.01, tracked: int =
     parts = keys.groupBy(share.alias("share")).agg(
         F.expr(f"approx_top_k_accumulate(key, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
     )
-    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")).where("n > 0")
+    # with a key, as without one an empty table would still give a row, for which there is no sketch
+    merged = parts.groupBy(F.lit(0).alias("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("n")
+    )
     top = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {min(tracked, int(2 / phi))})")).alias("top"))
     return top.select(F.col("top.item").alias(column), F.col("top.count").alias("estimate"), "n").where(
         F.col("estimate") >= F.lit(phi) * F.col("n")

@@ -77,8 +77,12 @@ def shard_of(filename_col) -> DataFrame:
 
 def load_lines(table: RawTable, lines: DataFrame, now: dt.datetime | None = None) -> int:
     """Load staged lines into the raw table: new paths only, first versions, one batch."""
-    firsts = ingest.first_versions(lines)
-    new = firsts.join(table.file_log().select("file_path"), "file_path", "left_anti")
+    return load_new_lines(table, ingest.first_versions(lines), now)
+
+
+def load_new_lines(table: RawTable, lines: DataFrame, now: dt.datetime | None = None) -> int:
+    """Load the lines of paths that the table has not seen; each path has one version here."""
+    new = lines.join(table.file_log().select("file_path"), "file_path", "left_anti")
     batch_id = table.next_batch_id()
     table.load_lines(new, batch_id, utc_now_literal(now))
     return batch_id
@@ -86,7 +90,7 @@ def load_lines(table: RawTable, lines: DataFrame, now: dt.datetime | None = None
 
 def load_folder(spark: SparkSession, table: RawTable, root: str, now: dt.datetime | None = None) -> int:
     """Read every file under ``root`` as lines and load the new ones."""
-    return load_lines(table, staging.read_lines(spark, root), now)
+    return load_new_lines(table, staging.read_lines(spark, root), now)
 
 
 def load_whole_files(table: RawTable, files: DataFrame, now: dt.datetime | None = None) -> int:

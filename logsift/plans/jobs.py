@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logsift.config import new_run_dir
 from logsift.functions import jsonpath
+from logsift.functions.timefn import ntz_value
 from logsift.operators import brief, classify, detections, digest, graph, incidents, ingest, labels, learn, profile, reports, sketches, standardize
 from logsift.operators import tables as table_ops
 from logsift.plans import flows
@@ -313,8 +314,13 @@ def threat_mix_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_classified_events(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` newest events with their labels; only events as new as the k-th are labelled."""
     cols = ["event_ts", "sourcetype", "host", "http_status", "uri", "event", "top_label"]
+    times = _t(spark, tables_dir, "curated_events").select("event_ts")
+    newest = times.orderBy(F.desc_nulls_last("event_ts")).limit(k).agg(F.count("event_ts").alias("timed"), F.min("event_ts").alias("oldest")).first()
     labelled = _labelled_events(spark, tables_dir).withColumnRenamed("label", "top_label")
+    if newest["timed"] == k:  # otherwise events without a time are among them
+        labelled = labelled.where(F.col("event_ts") >= ntz_value(newest["oldest"]))
     return labelled.orderBy(
         F.desc_nulls_last("event_ts"), *[F.asc_nulls_last(c) for c in cols[1:]]
     ).limit(k).select(*cols)

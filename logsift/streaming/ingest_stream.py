@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.sources import staging
 from logsift.sources.rawtable import RawTable
@@ -60,6 +61,22 @@ class IngestStream:
         """
         return IngestStream(self.spark, self.staging_root, table_root, self.max_files)
 
+    def status(self) -> DataFrame:
+        """Every staged file and what became of it, from the listing and the file log; no file is opened.
+
+        ``status`` is loaded, pending (the next refresh loads it) or empty.
+        ``rewritten`` tells that the file changed after it was loaded; such
+        changes are never loaded.
+        """
+        log = self.table.file_log().select("file_path", F.col("file_mtime").alias("loaded_version"), "records", "rejects")
+        loaded = F.col("loaded_version").isNotNull()
+        return staging.list_files(self.spark, self.staging_root).join(log, "file_path", "left").select(
+            "file_path", "last_modified", "size_bytes",
+            F.when(loaded, "loaded").when(F.col("size_bytes") == 0, "empty").otherwise("pending").alias("status"),
+            F.col("records").alias("rows_loaded"), F.col("rejects").alias("rows_rejected"),
+            F.coalesce(F.col("last_modified") > F.col("loaded_version"), F.lit(False)).alias("rewritten"),
+        )
+
     def records(self) -> DataFrame:
         return self.table.records()
 

@@ -32,6 +32,8 @@ def test_heavy_hitters_meet_their_bounds(spark):
             assert ip not in default
     for ip, est in default.items():
         assert exact[ip] <= est <= exact[ip] + 0.001 * n
+    assert sketches.heavy_hitters(df.limit(0), "src_ip").collect() == []
+    assert sketches.heavy_hitters(df.where("src_ip is null"), "src_ip").collect() == []
 
 
 def test_approx_distinct_users_within_error(spark):

@@ -45,6 +45,34 @@ def test_empty_tables_give_zero_counts_and_null_digest(spark):
     assert (row.events, row.distinct_templates, row.top_templates) == (0, 0, None)
 
 
+def test_quantiles_and_digests_read_each_row_once(spark):
+    rows = spark.read.parquet(f"{tables('odd')}/curated_events.parquet")
+    total = rows.count()
+    for report, column in [
+        (reports.latency_p95_by_sourcetype, "latency_ms"), (reports.latency_quantiles_by_host, "latency_ms"),
+        (digest.summary_by_sourcetype_digest, "event"), (digest.incident_summary_digest, "event"),
+    ]:
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(value, reads=reads):
+            reads.add(1)
+            return value
+
+        watch = F.udf(counted, rows.schema[column].dataType).asNondeterministic()
+        found = report(rows.withColumn(column, watch(column))).collect()
+        assert reads.value == total, report.__name__
+        assert found == report(rows).collect() or set(found) == set(report(rows).collect())
+
+
+def test_latest_classified_events_label_only_the_newest(spark):
+    path = tables("odd")
+    rows = jobs.classify_events_rules(spark, path)
+    for k in (50, 5, 10**6):
+        latest = jobs.latest_classified_events(spark, path, k)
+        assert latest.count() == min(k, rows.count())
+    assert "PushedFilters: [IsNotNull(event_ts), GreaterThanOrEqual(event_ts" in _plan(jobs.latest_classified_events(spark, path))
+
+
 def test_top_k_ties_break_by_address(spark):
     df = spark.createDataFrame([(f"10.0.0.{i:02d}",) for i in range(25)] + [(None,)], "src_ip string")
     got = [r.src_ip for r in reports.top_source_ips(df).collect()]
@@ -156,7 +184,7 @@ def test_every_job_runs_on_empty_tables(spark, tmp_path):
     for name in ["curated_events", "source_events", "raw_events", "stage_lines", "analyst_labels", "threat_rules"]:
         df = spark.read.parquet(f"{tables('sf0.001')}/{name}.parquet")
         (df if name == "threat_rules" else df.limit(0)).write.parquet(str(tmp_path / f"{name}.parquet"))
-    always = {"raw_row_count": 1, "curated_row_count": 1, "incident_summary_digest": 1, "envelope_round_trip_check": 14}
+    always = {"raw_row_count": 1, "curated_row_count": 1, "incident_summary_digest": 1, "envelope_round_trip_check": 14, "curation_loss_report": 14}
     for name, job in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or job.__module__ != jobs.__name__:
             continue
