@@ -88,12 +88,10 @@ def classify_with_model(
         return pd.Series([a if a in allowed else None for a in answers], index=texts.index, dtype=object)
 
     with_text = events.withColumn("_text", classifier_text())
-    answers = (
-        with_text.where(F.col("_text").isNotNull())
-        .select("_text").distinct()
-        .withColumn(out, _apply(F.col("_text")))
-    )
-    return with_text.join(answers, "_text", "left").drop("_text")
+    asked, silent = with_text.where("_text is not null"), with_text.where("_text is null")
+    answers = asked.select("_text").distinct().withColumn(out, _apply(F.col("_text")))
+    # rows without a text would all meet in one task of the join
+    return asked.join(answers, "_text").unionByName(silent.withColumn(out, F.lit(None).cast("string"))).drop("_text")
 
 
 def keyword_model(rule_list: Sequence[tuple]) -> Callable[[list[str], list[str]], list[str | None]]:
