@@ -11,6 +11,9 @@ answers each block with places.
 Within a block, copies of a hash are settled on the spot and at most two are
 sent.  So an item that very many documents share costs a task no more than two
 entries per block.
+
+There are as many ranges as the texts need for one of them to fit in a task's
+memory, however few partitions the session shuffles to.
 """
 
 from __future__ import annotations
@@ -23,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 1 << 16
+#: Bytes of text whose items one range of hash values gets on average.
+RANGE_TEXT = 32 << 20
 SENT = "range int, block bigint, segments binary, hashes binary, places binary"
 ANSWER = "block bigint, segments binary, places binary"
 RUNS = "array<struct<id:bigint,mark:bigint,first:bigint,last:bigint>>"
 
 #: id, mark, number of the segment's first item in its document, its first place in the block
 SEGMENT = np.dtype([("id", "i8"), ("mark", "i8"), ("base", "i8"), ("offset", "i8")])
-#: what a range needs of a segment to tell which of two items comes first; no text has 2^31 items
-ORIGIN = np.dtype([("id", "i8"), ("base", "i4"), ("offset", "u2")])
 
 Items = Callable[[dict], Iterable[tuple[int, np.ndarray]]]
 
@@ -50,17 +53,7 @@ def _locate(segments: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return of, segments["base"][of] + places - offsets[of]
 
 
-def _origins(segments: np.ndarray, places: np.ndarray) -> bytes:
-    """The segments that hold these places."""
-    held = np.zeros(len(segments), bool)
-    held[np.searchsorted(segments["offset"], places, "right") - 1] = True
-    origins = np.empty(held.sum(), ORIGIN)
-    for name in ORIGIN.names:
-        origins[name] = segments[name][held]
-    return origins.tobytes()
-
-
-def _block_rows(pieces: list[tuple], ranges: int, earliest: bool, filter_only: bool) -> list[tuple]:
+def _block_rows(pieces: list[tuple], ranges: int, filter_only: bool) -> list[tuple]:
     pieces.sort(key=lambda piece: piece[:3])
     lengths = [len(piece[3]) for piece in pieces]
     segments = np.array([(*piece[:3], 0) for piece in pieces], SEGMENT)
@@ -69,30 +62,22 @@ def _block_rows(pieces: list[tuple], ranges: int, earliest: bool, filter_only: b
     places = np.argsort(hashes, kind="stable")  # equal hashes stay in order of document and item
     hashes = hashes[places]
     again = np.concatenate([[False], hashes[1:] == hashes[:-1]])
-    if earliest:
-        first = places[np.maximum.accumulate(np.where(again, 0, np.arange(len(places))))]
-        (s, item), (s1, item1) = _locate(segments, places), _locate(segments, first)
-        settled = again & ((segments["id"][s] != segments["id"][s1]) | (item != item1))
-        sent = ~again
-    else:
-        settled = again & np.concatenate([[False], again[:-1]])
-        sent = ~settled
+    settled = again & np.concatenate([[False], again[:-1]])
     name = int(segments["id"][0]) * 1_000_003 + int(segments["mark"][0]) * 31 + int(segments["base"][0])
     block = (name + 2**63) % 2**64 - 2**63
     packed = segments.tobytes()
     places = places.astype(np.uint16)
     rows = [(block % ranges, block, packed, None, places[settled].tobytes())]
-    hashes, places = hashes[sent], places[sent]
+    hashes, places = hashes[~settled], places[~settled]
     edges = np.searchsorted(hashes, np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64))
     stored = hashes.astype(np.uint32) if filter_only else hashes
     for k, (low, high) in enumerate(zip([0, *edges], [*edges, len(hashes)])):
         if low < high:
-            origins = _origins(segments, places[low:high]) if earliest else None
-            rows.append((k, block, origins, stored[low:high].tobytes(), places[low:high].tobytes()))
+            rows.append((k, block, None, stored[low:high].tobytes(), places[low:high].tobytes()))
     return rows
 
 
-def _send(items: Items, ranges: int, earliest: bool, filter_only: bool):
+def _send(items: Items, ranges: int, filter_only: bool):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, total = [], 0
         for batch in batches:
@@ -102,19 +87,19 @@ def _send(items: Items, ranges: int, earliest: bool, filter_only: bool):
                     for at in range(0, len(hashes), BLOCK):
                         piece = hashes[at : at + BLOCK]
                         if total + len(piece) > BLOCK:
-                            yield _arrow(SENT, _block_rows(pieces, ranges, earliest, filter_only))
+                            yield _arrow(SENT, _block_rows(pieces, ranges, filter_only))
                             pieces, total = [], 0
                         pieces.append((row["id"], row["mark"], base + at, piece))
                         total += len(piece)
         if pieces:
-            yield _arrow(SENT, _block_rows(pieces, ranges, earliest, filter_only))
+            yield _arrow(SENT, _block_rows(pieces, ranges, filter_only))
 
     return send
 
 
-def _compare(earliest: bool, filter_only: bool):
+def _compare(filter_only: bool):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, segments, hashes, places = [], [], [], []
+        blocks, hashes, places = [], [], []
         for batch in batches:
             for row in batch.to_pylist():
                 if row["hashes"] is None:
@@ -123,25 +108,13 @@ def _compare(earliest: bool, filter_only: bool):
                 blocks.append(row["block"])
                 hashes.append(np.frombuffer(row["hashes"], np.uint32 if filter_only else np.uint64))
                 places.append(np.frombuffer(row["places"], np.uint16))
-                if earliest:
-                    own = np.frombuffer(row["segments"], ORIGIN)
-                    of, item = _locate(own, places[-1].astype(np.int64))
-                    segments.append((own["id"][of], item))
         if not blocks:
             return
         value = np.concatenate(hashes)
-        if earliest:
-            ids, item = (np.concatenate(part) for part in zip(*segments))
-            order = np.lexsort((item, ids, value))
-            starts = np.concatenate([[True], value[order][1:] != value[order][:-1]])
-            first = order[np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
-            found = np.zeros(len(value), bool)
-            found[order] = (ids[order] != ids[first]) | (item[order] != item[first])
-        else:
-            order = np.argsort(value)
-            same = value[order][1:] == value[order][:-1]
-            found = np.zeros(len(value), bool)
-            found[order[1:][same]] = found[order[:-1][same]] = True
+        order = np.argsort(value)
+        same = value[order][1:] == value[order][:-1]
+        found = np.zeros(len(value), bool)
+        found[order[1:][same]] = found[order[:-1][same]] = True
         at, rows = 0, []
         for block, own in zip(blocks, places):
             if (hit := found[at : at + len(own)]).any():
@@ -168,20 +141,24 @@ def runs_of(segments: bytes, answers: Iterable[bytes]) -> list[dict]:
     ]
 
 
-def repeated_items(documents: DataFrame, items: Items, earliest: bool = False, filter_only: bool = False) -> DataFrame:
+def text_size(documents: DataFrame, text_col: str) -> int:
+    """Bytes of all texts."""
+    return documents.agg(F.sum(F.octet_length(text_col).cast("bigint"))).first()[0] or 0
+
+
+def repeated_items(documents: DataFrame, items: Items, text_bytes: int, filter_only: bool = False) -> DataFrame:
     """Runs of items whose hash occurs elsewhere too.
 
     ``documents`` has ``id`` and ``mark`` (both bigint, together the key of a
     text) and whatever ``items`` needs; ``items`` gets a row and yields hashes
     of consecutive items, each time with the number of the first one.
 
-    With ``earliest``, the first occurrence by id and item does not count as
-    repeated.  With ``filter_only`` half of each hash is left out: a few items
+    ``text_bytes`` is the size of all texts.  With ``filter_only`` half of each hash is left out: a few items
     may then be reported that occur only once, but none is missed.
 
     Returns id, mark and runs, an array of (first, last) item numbers.
     """
-    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // RANGE_TEXT))
 
     @F.pandas_udf(RUNS)
     def runs(segments, answers):
@@ -190,9 +167,9 @@ def repeated_items(documents: DataFrame, items: Items, earliest: bool = False, f
         return pd.Series([runs_of(s, a) for s, a in zip(segments, answers)], dtype=object)
 
     return (
-        documents.mapInArrow(_send(items, ranges, earliest, filter_only), SENT)
+        documents.mapInArrow(_send(items, ranges, filter_only), SENT)
         .repartitionById(ranges, F.col("range"))
-        .mapInArrow(_compare(earliest, filter_only), ANSWER)
+        .mapInArrow(_compare(filter_only), ANSWER)
         .groupBy("block")
         .agg(F.first("segments", ignorenulls=True).alias("segments"), F.collect_list("places").alias("answers"))
         .select(F.inline(runs("segments", "answers")))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.matches import BLOCK, repeated_items
+from logsift.llm.matches import BLOCK, repeated_items, text_size
 
 WINDOW = 35
 BASE = 0x9E3779B97F4A7C15
@@ -67,7 +67,7 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
                 yield i * BLOCK, part
 
     hasher = rolling_hasher(window)
-    return repeated_items(rows.select("id", "mark", "text"), items)
+    return repeated_items(rows.select("id", "mark", "text"), items, text_size(rows, "text"))
 
 
 def drop_runs(text: str, runs, window: int) -> tuple[int, int, str]:

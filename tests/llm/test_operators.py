@@ -8,9 +8,10 @@ import os
 import re
 import time
 
+import numpy as np
 import pytest
 
-from logsift.llm import bpe, chat, credentials, minhash, mixing, passages, quality, simhash, suffixes, warc
+from logsift.llm import bpe, chat, credentials, matches, minhash, mixing, passages, quality, simhash, suffixes, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, words string"
 STORY = " ".join(f"word{i % 89}x{i % 7}" for i in range(400))
@@ -144,6 +145,30 @@ def test_strings_that_start_earlier_are_removed(documents, empty):
     assert suffixes.remove_copied_strings(empty).count() == 0
 
 
+def test_few_samples_stand_for_all_strings_wherever_they_lie():
+    letters = np.random.Generator(np.random.PCG64(1)).integers(97, 123, 100_000, np.uint8).tobytes()
+    chosen = lambda text: np.concatenate(list(suffixes.sampler(100)(text)))
+    samples, moved = chosen(letters), chosen(letters[:33] + letters)
+    assert len(samples) < len(letters) / 20
+    assert (samples["last"] - samples["first"] + 1).sum() == len(letters) - 99
+    assert set(samples["name"]) <= set(moved["name"])
+
+
+def test_strings_of_monotonous_texts_and_of_many_copies(spark):
+    rows = [(0, "-" * 40_000), (1, "x" + "ab" * 300), (2, "-" * 150 + "ab" * 60)]
+    rows += [(i, chr(40 + i) + " one passage that all of these texts share, longer than a hundred bytes" * 2) for i in range(3, 60)]
+    found = by_id(suffixes.remove_copied_strings(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [(found[i].n_removed, found[i].n_spans) for i in (0, 1, 2)] == [(39_999, 1), (598, 1), (270, 1)]
+    assert found[3].n_removed == 0 and all(bytes(found[i].kept) == chr(40 + i).encode() for i in range(4, 60))
+
+
+@pytest.mark.parametrize("text_bytes, parts", [(1000, 8), (100 * matches.RANGE_TEXT, 100)])
+def test_more_text_is_compared_in_more_tasks(spark, capsys, text_bytes, parts):
+    texts = spark.createDataFrame([(1, 2, "a")], "id long, mark long, text string")
+    matches.repeated_items(texts, lambda row: [], text_bytes).explain()
+    assert re.search(rf"ShufflePartitionIdPassThrough[^\n]*\b{parts}\b", capsys.readouterr().out, re.I)
+
+
 def test_mix_comes_near_the_targets(spark, empty):
     rows = [(i, "w " * (1 + i % 50), None if i % 5 == 0 else f"s{i % 5 > 2}") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
