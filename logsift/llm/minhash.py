@@ -38,6 +38,7 @@ PERMUTATIONS = 64
 BAND_ROWS = 4
 LIKENESS = 0.8
 AT_ONCE = 4096
+PAIRS_AT_ONCE = 1 << 16
 #: How far a signature may fall short of the likeness before a link is not verified.
 SLACK = 0.25
 #: Each round tries a text with so many times more others than the last one.
@@ -81,11 +82,12 @@ def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
     return sign
 
 
-def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[dict]:
+def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs in different groups whose signatures agree that far, at most ``tries`` from each text.
 
     Texts of smaller groups are tried with those of larger ones.  ``last`` tells
     the pair with which a text has used up its tries, so it may have more.
+    The pairs of one text at a time are returned, as columns a, b and last.
     """
     roots, marks = (np.array([member[name] for member in cell], np.int64) for name in ("root", "mark"))
     _, group, sizes = np.unique(roots, return_inverse=True, return_counts=True)
@@ -101,8 +103,7 @@ def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[dict]
             return
         near = left[(signatures[left] == signatures[hub]).mean(axis=1) >= agreement]
         tried[near] += 1
-        for i in near:
-            yield {"a": int(min(marks[i], marks[hub])), "b": int(max(marks[i], marks[hub])), "last": bool(tried[i] == tries)}
+        yield np.minimum(marks[near], marks[hub]), np.maximum(marks[near], marks[hub]), tried[near] == tries
         left = left[tried[left] < tries]
 
 
@@ -127,9 +128,19 @@ def mark_filter(marks: DataFrame, bits: int = FILTER_BITS) -> Callable[[np.ndarr
 def pairs_to_try(texts: DataFrame, roots: DataFrame | None, agreement: float, tries: int) -> DataFrame:
     """Pairs (``a``, ``b``, ``last``) of texts that share a band and could join two groups."""
 
-    @F.pandas_udf("array<struct<a:bigint,b:bigint,last:boolean>>")
-    def pairs(cells: pd.Series) -> pd.Series:
-        return pd.Series([list(open_pairs(cell, agreement, tries)) for cell in cells], dtype=object)
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch_of = lambda parts: pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], ["a", "b", "last"])
+        held, total = [], 0
+        for batch in batches:
+            for cell in batch.column("cell"):
+                for part in open_pairs(cell.as_py(), agreement, tries):
+                    held.append(part)
+                    total += len(part[0])
+                    if total >= PAIRS_AT_ONCE:
+                        yield batch_of(held)
+                        held, total = [], 0
+        if held:
+            yield batch_of(held)
 
     if roots is None:
         texts = texts.withColumn("root", F.col("mark"))
@@ -145,7 +156,7 @@ def pairs_to_try(texts: DataFrame, roots: DataFrame | None, agreement: float, tr
     crowded = entries.drop("root").join(mixed.select("table", "key"), ["table", "key"])
     known = texts.select(F.col("mark").alias("member"), "signature", "root")
     members = crowded.join(known, "member").select("table", "key", F.struct(F.col("member").alias("mark"), "signature", "root").alias("member"))
-    found = shared_cells(members).select(F.inline(pairs("cell")))
+    found = shared_cells(members).mapInArrow(pairs, "a bigint, b bigint, last boolean")
     return found.groupBy("a", "b").agg(F.max("last").alias("last")).checkpoint()
 
 
@@ -153,29 +164,25 @@ def verified_links(rows: DataFrame, candidates: DataFrame, likeness: float) -> D
     """Those of the candidates (``a``, ``b``) whose shingle sets are that alike."""
     passes = mark_filter(candidates.select(F.explode(F.array("a", "b")).alias("mark")))
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<bigint>")
     def shingle_set(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         shingles = shingler()
         for texts, places in batches:
             wanted = passes(np.stack(places)) if len(places) else []
             yield pd.Series([
-                np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles(text)])).tobytes() if use else None
+                np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles(text)])).view(np.int64) if use else None
                 for text, use in zip(texts, wanted)
             ], dtype=object)
 
-    @F.pandas_udf("double")
-    def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
-        sets = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b))
-        common = ((len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets)
-        return pd.Series([both / (total - both) if total else 1.0 for both, total in common], dtype="float64")
-
     places = F.array(*[F.pmod(F.xxhash64("mark", F.lit(salt)), F.lit(FILTER_BITS)) for salt in (1, 2, 3)])
     sets = rows.select("mark", shingle_set("text", places).alias("shingles")).where("shingles is not null")
     sets = sets.groupBy("mark").agg(F.min("shingles").alias("shingles"))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    total = F.size("of_a") + F.size("of_b") - common
     return (
         candidates.join(sets.select(F.col("mark").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("mark").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .where(jaccard("of_a", "of_b") >= likeness).select("a", "b")
+        .where(F.when(total == 0, 1.0).otherwise(common / total) >= likeness).select("a", "b")
         .checkpoint()
     )
 

@@ -238,6 +238,13 @@ def test_minhash_finds_pairs_among_texts_on_one_template(spark):
     assert groups == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_minhash_hands_over_pairs_of_one_text_at_a_time():
+    cell = [{"root": i, "mark": i, "signature": bytes(128)} for i in range(300)]
+    parts = list(minhash.open_pairs(cell, 0.5, 299))
+    assert max(len(a) for a, _, _ in parts) < 300
+    assert {(a, b) for part in parts for a, b in zip(part[0].tolist(), part[1].tolist())} == {(a, b) for b in range(300) for a in range(b)}
+
+
 def test_ascii_texts_split_like_any_other():
     import random
     import re
