@@ -4,7 +4,8 @@ Every record is walked level by level: objects contribute ``.name`` children
 and arrays ``[*]`` children, each node tagged with its JSON type.  The walk is
 a loop of DataFrame steps (one per nesting level, stopping when no level has
 children), so it runs on the executors whatever the depth.  A row counts once
-per (path, type) however often the path repeats inside it.
+per (path, type) however often the path repeats inside it.  Repeats are dropped
+within the row, so what is counted in the end is as small as the schema.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from logsift.config import ensure_checkpoint_dir
 from logsift.functions import jsonpath
 
+_NODES = "array<struct<path:string,v:variant>>"
+
 
 def _json_type(v):
     scalar = F.upper(F.schema_of_variant(v))
@@ -28,28 +31,36 @@ def _json_type(v):
     )
 
 
+def _children(path, v):
+    """The nodes right below one: object members and array elements."""
+    node = lambda step: (lambda x: F.struct(F.concat(path, step(x)).alias("path"), x["value"].alias("v")))
+    members = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    elements = F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda x: F.struct(x.alias("value")))
+    return F.coalesce(
+        F.transform(members, node(lambda x: F.concat(F.lit("."), x["key"]))),
+        F.transform(elements, node(lambda x: F.lit("[*]"))),
+        F.array().cast(_NODES),
+    )
+
+
 def raw_schema_profile(raw: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(raw.sparkSession)
-    rows = raw.select(F.monotonically_increasing_id().alias("_rid"), jsonpath.parse(F.col("raw")).alias("v"))
-    invalid = rows.where(F.col("v").isNull()).select("_rid", F.lit("$").alias("path"), F.lit("invalid").alias("json_type"))
-    rows = rows.checkpoint(eager=True)
-    level = rows.where(F.col("v").isNotNull()).select("_rid", F.lit("$").alias("path"), "v")
-    found = [invalid]
+    v = jsonpath.parse(F.col("raw"))
+    # types come first, as they have no space; plain text is also quick to tell apart
+    level = raw.select(v.alias("v")).select(
+        F.when(F.col("v").isNull(), F.array(F.lit("invalid $"))).otherwise(F.array().cast("array<string>")).alias("found"),
+        F.when(F.col("v").isNull(), F.array().cast(_NODES)).otherwise(F.array(F.struct(F.lit("$").alias("path"), "v"))).alias("nodes"),
+    )
     while True:
-        typed = level.withColumn("json_type", _json_type(F.col("v")))
-        found.append(typed.select("_rid", "path", "json_type"))
-        members = typed.where(F.col("json_type") == "object").select(
-            "_rid", "path", F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "v")
-        ).select("_rid", F.concat(F.col("path"), F.lit("."), F.col("k")).alias("path"), "v")
-        elements = typed.where(F.col("json_type") == "array").select(
-            "_rid", F.concat(F.col("path"), F.lit("[*]")).alias("path"),
-            F.explode(F.try_variant_get(F.col("v"), "$", "array<variant>")).alias("v"),
-        )
+        typed = F.transform("nodes", lambda n: F.concat_ws(" ", _json_type(n["v"]), n["path"]))
         # each level is saved so deeper levels and the final count do not re-parse the records
-        level = members.unionByName(elements).checkpoint(eager=True)
-        if level.limit(1).count() == 0:
+        level = level.select(
+            F.array_union("found", typed).alias("found"),
+            F.flatten(F.transform("nodes", lambda n: _children(n["path"], n["v"]))).alias("nodes"),
+        ).checkpoint(eager=True)
+        if level.where(F.size("nodes") > 0).isEmpty():
             break
-    allnodes = found[0]
-    for part in found[1:]:
-        allnodes = allnodes.unionByName(part)
-    return allnodes.groupBy("path", "json_type").agg(F.countDistinct("_rid").alias("rows"))
+    counted = level.select(F.explode("found").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.select(
+        F.expr("substring(node, instr(node, ' ') + 1)").alias("path"), F.substring_index("node", " ", 1).alias("json_type"), "rows"
+    )
