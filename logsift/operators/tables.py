@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from logsift.schema import CURATED_COLUMNS
 
 
+#: Rows that one task compares; each is held in memory as a whole.
+TASK_ROWS = 500_000
+
+
 def dedupe_events(curated: DataFrame, columns: list[str] = CURATED_COLUMNS) -> DataFrame:
-    """One row per set of exact copies (NULLs equal) with ``copies``, its size."""
-    return curated.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per set of exact copies (NULLs equal) with ``copies``, its size.
+
+    Rows are dealt out to as many tasks as their number needs before they are
+    compared, so no task holds more of a larger table.
+    """
+    parts = max(int(curated.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-curated.count() // TASK_ROWS))
+    return curated.repartition(parts, *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 DEDUPE_CURATED_EVENTS_SQL = """
@@ -32,7 +41,7 @@ def stratified_sample(
 
     Rows are drawn by a hash of the seed, the row's values and its copy
     number, so the draw is a function of the data alone.  Exact copies are
-    counted first (map-side), and a set of ``c`` copies draws copy numbers
+    counted first, and a set of ``c`` copies draws copy numbers
     1..c in blocks of ``block`` so even a huge set of copies is spread over
     many tasks.  Each row keeps its own independent draw, so every stratum
     (every sourcetype, NULL included) is sampled at the same rate.
@@ -48,7 +57,7 @@ def stratified_sample(
             .otherwise(F.lit(0)).cast("bigint"),
         )
 
-    copies = curated.groupBy(*columns).agg(F.count(F.lit(1)).alias("_c"))
+    copies = dedupe_events(curated, columns).withColumnRenamed("copies", "_c")
     small = copies.where(F.col("_c") <= block).withColumn("_k", kept_between(F.lit(1).cast("bigint"), F.col("_c")))
     # large sets of copies are drawn block by block on many tasks
     big = (

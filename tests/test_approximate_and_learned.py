@@ -209,3 +209,22 @@ def test_exact_quantiles_match_brute_force_across_buckets(spark):
         for name, q in qs.items():
             expected = values[math.ceil(round(q * len(values), 9)) - 1] if values else None
             assert row[name] == expected, (key, name)
+
+
+def test_more_events_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(table_ops, "TASK_ROWS", 10)
+    events = spark.range(400).selectExpr("id % 200 as a", "cast(null as string) as b")
+    found = table_ops.dedupe_events(events, ["a", "b"])
+    assert found.rdd.getNumPartitions() == 40
+    assert found.where("copies = 2").count() == 200
+
+
+def test_profile_counts_a_row_once_without_comparing_rows(spark, capsys):
+    raw = spark.createDataFrame([('{"a.b": 1, "a": {"b": 2, "c": [1, 2, "x"]}}',), ('{"a.b": 3}',), ("{",)], "raw string")
+    found = profile.raw_schema_profile(raw)
+    found.explain()
+    assert "_rid" not in capsys.readouterr().out
+    assert {(r.path, r.json_type): r.rows for r in found.collect()} == {
+        ("$", "object"): 2, ("$", "invalid"): 1, ("$.a", "object"): 1, ("$.a.b", "number"): 2,
+        ("$.a.c", "array"): 1, ("$.a.c[*]", "number"): 1, ("$.a.c[*]", "string"): 1,
+    }
