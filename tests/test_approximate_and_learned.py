@@ -213,7 +213,7 @@ def test_exact_quantiles_match_brute_force_across_buckets(spark):
 
 def test_more_events_are_compared_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(table_ops, "TASK_ROWS", 10)
-    events = spark.range(400).selectExpr("id % 200 as a", "cast(null as string) as b")
+    events = spark.range(400).selectExpr("id % 200 as a", "if(id % 2 = 0, null, 'x') as b")
     found = table_ops.dedupe_events(events, ["a", "b"])
     assert found.rdd.getNumPartitions() == 40
     assert found.where("copies = 2").count() == 200
