@@ -5,6 +5,7 @@ Layout under the table folder::
     data/batch_id=N/kind=record/   ingest_ts, filename, row_number, text, file_mtime
     data/batch_id=N/kind=reject/   same columns, reason set
     files/batch_id=N/              file_path, file_mtime, records, rejects
+                                   (own_batch too, where one folder logs all batches up to N)
     compacted/version=K/           data and files of many batches, in fewer and larger files
     commits/version=K/             one row: version, through (the last batch in it)
 
@@ -24,6 +25,8 @@ it was compacted is known and not written again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +38,15 @@ _BATCH_SCHEMA = (
     "file_mtime timestamp_ntz, kind string"
 )
 _DATA_SCHEMA = _BATCH_SCHEMA + ", batch_id bigint"
-_FILES_SCHEMA = "file_path string, file_mtime timestamp_ntz, records bigint, rejects bigint, batch_id bigint"
+_FILES_SCHEMA = (
+    "file_path string, file_mtime timestamp_ntz, records bigint, rejects bigint, own_batch bigint, batch_id bigint"
+)
 _COMMIT_SCHEMA = "version bigint, through bigint"
 FILE_BYTES = 256 << 20
+#: Opening a small file takes longer than reading it, so tasks are also bounded by files and folders.
+TASK_ROWS = 1_000_000
+TASK_BATCHES = 32
+TASK_FILES = 500
 
 
 class RawTable:
@@ -56,11 +65,7 @@ class RawTable:
 
     def _write(self, df: DataFrame, sub: str, partition_by: list[str]) -> None:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.root}/{sub}")
-        if "batch_id" in partition_by:  # many batches at once
-            batches = self._read(sub, "batch_id bigint").distinct().toLocalIterator()
-            self._written.update(f"{sub}/batch_id={row['batch_id']}" for row in batches)
-        else:
-            self._written.add(sub)
+        self._written.add(sub)
 
     def _head(self) -> Row | None:
         """The newest compaction, or None."""
@@ -85,7 +90,8 @@ class RawTable:
         ).to(REJECT_SCHEMA)
 
     def file_log(self) -> DataFrame:
-        return self._current("files", _FILES_SCHEMA)
+        log = self._current("files", _FILES_SCHEMA)
+        return log.withColumn("batch_id", F.coalesce("own_batch", "batch_id")).drop("own_batch")
 
     def next_batch_id(self) -> int:
         last = self.file_log().agg(F.max("batch_id")).first()[0]
@@ -134,21 +140,37 @@ class RawTable:
             "ingest_ts", "filename", "row_number", F.col("raw").alias("text"), F.lit(None).cast("string").alias("reason"),
             F.lit(None).cast("timestamp_ntz").alias("file_mtime"), batch.alias("batch_id"), F.lit("record").alias("kind"),
         )
-        # few files for each batch, and a large batch on several tasks
-        self._write(data.hint("rebalance", "batch_id"), "data", ["batch_id", "kind"])
-        log = _counts(self._read("data", _DATA_SCHEMA), ["batch_id"]).withColumn("file_mtime", F.lit(None).cast("timestamp_ntz"))
-        self._write(log.hint("rebalance", "batch_id"), "files", ["batch_id"])
+        sizes = data.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+        batches = {row["batch_id"]: row["n"] for row in sizes.toLocalIterator()}
+        if not batches:
+            return
+        # a task writes few batches, and a large batch is shared by several tasks
+        large = sizes.where(F.col("n") > TASK_ROWS)
+        shares = F.coalesce(F.ceil(F.col("n") / F.lit(TASK_ROWS)), F.lit(1))
+        tasks = -(-len(batches) // TASK_BATCHES) + sum(batches.values()) // TASK_ROWS
+        dealt = data.join(F.broadcast(large), "batch_id", "left").repartition(
+            tasks, "batch_id", F.pmod(F.xxhash64("filename", "row_number"), shares))
+        # tasks move their own files into place; the table counts as filled once its log is written
+        (dealt.drop("n").write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy("batch_id", "kind").parquet(f"{self.root}/data"))
+        self._written.update(f"data/batch_id={batch_id}" for batch_id in batches)
+        log = _counts(self._read("data", _DATA_SCHEMA), ["batch_id"]).withColumnRenamed("batch_id", "own_batch")
+        self._write(log.withColumn("file_mtime", F.lit(None).cast("timestamp_ntz")), f"files/batch_id={max(batches)}", [])
 
     def compact(self, file_bytes: int = FILE_BYTES) -> bool:
-        """Rewrite all finished batches into files of about ``file_bytes``; False if nothing was added since the last time."""
+        """Rewrite all finished batches into files of about ``file_bytes``; False if nothing was added since the last time.
+
+        One new file replaces at most ``TASK_FILES`` old ones, so very small files grow to the full size in several steps.
+        """
         head, last = self._head(), self.next_batch_id() - 1
         if last < 0 or head is not None and last <= head["through"]:
             return False
         version = 0 if head is None else head["version"] + 1
         for sub, schema, parts in (("data", _DATA_SCHEMA, ["kind"]), ("files", _FILES_SCHEMA, [])):
             old = self._current(sub, schema).where(F.col("batch_id") <= last)
-            n_files = -(-self._size(sub, head) // file_bytes)
-            self._write(old.coalesce(max(1, n_files)), f"compacted/version={version}/{sub}", parts)
+            size = self._files(sub, head).agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).first()
+            n_files = max(1, -(-size["bytes"] // file_bytes), -(-size["files"] // TASK_FILES))
+            self._write(old.coalesce(n_files), f"compacted/version={version}/{sub}", parts)
             new = self._read(f"compacted/version={version}/{sub}", schema)
             if (before := old.count()) != (after := new.count()):
                 raise RuntimeError(f"compaction wrote {after} of {before} rows of {sub}; the table is unchanged")
@@ -156,18 +178,14 @@ class RawTable:
         self._write(commit.coalesce(1), f"commits/version={version}", [])
         return True
 
-    def _size(self, sub: str, head: Row | None) -> int:
-        """Bytes of the files that readers now take for ``data`` or ``files``."""
-        return self._files(sub, head).agg(F.coalesce(F.sum("size_bytes"), F.lit(0))).first()[0]
-
     def _files(self, sub: str, head: Row | None) -> DataFrame:
-        from logsift.sources.staging import list_files
-
-        batches = list_files(self.spark, f"{self.root}/{sub}")
+        """Path and length of the files that readers now take for ``data`` or ``files``."""
+        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "[!_.]*")
+        batches = scan.load(f"{self.root}/{sub}").select("path", "length")
         if head is None:
             return batches
-        later = F.regexp_extract("file_path", r"batch_id=(-?\d+)/", 1).cast("bigint") > head["through"]
-        return batches.where(later).unionByName(list_files(self.spark, f"{self.root}/compacted/version={head['version']}/{sub}"))
+        later = F.regexp_extract("path", r"/batch_id=(-?\d+)/", 1).cast("bigint") > head["through"]
+        return batches.where(later).unionByName(scan.load(f"{self.root}/compacted/version={head['version']}/{sub}").select("path", "length"))
 
     def data_files(self) -> int:
         """How many files readers open for all records and rejects."""
@@ -183,14 +201,21 @@ class RawTable:
         head = self._head()
         if head is None:
             return
-        for sub in sorted(self._written):
+
+        def is_old(sub: str) -> bool:
             kind, _, number = sub.partition("=")
-            old_batch = kind in ("data/batch_id", "files/batch_id") and int(number) <= head["through"]
-            old_version = kind == "compacted/version" and int(number.split("/")[0]) < head["version"]
-            if old_batch or old_version:
-                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{sub}")
-                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-                self._written.remove(sub)
+            if kind in ("data/batch_id", "files/batch_id"):
+                return int(number) <= head["through"]
+            return kind == "compacted/version" and int(number.split("/")[0]) < head["version"]
+
+        def delete(sub: str) -> None:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{sub}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+        old = {sub for sub in self._written if is_old(sub)}
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(delete, old))
+        self._written -= old
 
 
 def _counts(data: DataFrame, keys: list[str]) -> DataFrame:

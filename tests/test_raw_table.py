@@ -109,6 +109,34 @@ def test_compaction_keeps_every_loaded_row(spark):
     assert as_bag(jobs.raw_table_compaction(spark, path, file_bytes=20_000).collect()) == as_bag(raw.collect())
 
 
+def writing_tasks(folder):
+    return {path.name.split("-")[1] for path in folder.rglob("part-*.parquet")}
+
+
+def test_many_load_times_are_shared_by_several_tasks(spark, tmp_path):
+    rows = [(T0 + dt.timedelta(hours=i % 100), f"f{i % 100}", i, '{"i":1}') for i in range(300)]
+    raw = spark.createDataFrame(rows, "ingest_ts timestamp_ntz, filename string, row_number bigint, raw string").coalesce(1)
+    table = RawTable(spark, str(tmp_path / "raw"))
+    table.take_over(raw)
+    assert len(writing_tasks(tmp_path / "raw" / "data")) > 1
+    assert len(list((tmp_path / "raw" / "data").glob("batch_id=*"))) == table.data_files() == 100
+    log = table.file_log()
+    assert {(r.file_path, r.records) for r in log.collect()} == {(f"f{i}", 3) for i in range(100)}
+    assert log.select("batch_id").distinct().count() == 100
+    assert table.compact() and table.data_files() == 1
+    table.drop_superseded()
+    assert not list((tmp_path / "raw" / "data").glob("batch_id=*"))
+    assert as_bag(table.records().collect()) == as_bag(raw.collect()) and table.file_log().count() == 100
+
+
+def test_a_large_batch_is_shared_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logsift.sources.rawtable.TASK_ROWS", 100)
+    raw = spark.range(1000).selectExpr("timestamp_ntz'2026-03-01' AS ingest_ts", "'f' AS filename", "id AS row_number", "'{}' AS raw")
+    table = RawTable(spark, str(tmp_path / "raw"))
+    table.take_over(raw)
+    assert len(writing_tasks(tmp_path / "raw" / "data")) > 2 and table.records().count() == 1000
+
+
 def test_day_report_reads_only_its_days(spark, tmp_path):
     curated = spark.read.parquet(f"{tables('odd')}/curated_events.parquet")
     flows.write_daily_partitions(curated, str(tmp_path / "days"))
