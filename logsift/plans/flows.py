@@ -76,8 +76,13 @@ def shard_of(filename_col) -> DataFrame:
 # ---- ingest ------------------------------------------------------------------
 
 def load_lines(table: RawTable, lines: DataFrame, now: dt.datetime | None = None) -> int:
-    """Load staged lines into the raw table: new paths only, first versions, one batch."""
-    return load_new_lines(table, ingest.first_versions(lines), now)
+    """Load staged lines into the raw table: new paths only, first versions, one batch.
+
+    A table of lines is compact and read by few tasks, but parsing takes long, so the lines are dealt out first.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ingest.first_versions(lines).repartition(tasks, "file_path", F.floor(F.col("line_no") / 4096))
+    return load_new_lines(table, dealt, now)
 
 
 def load_new_lines(table: RawTable, lines: DataFrame, now: dt.datetime | None = None) -> int:

@@ -137,6 +137,13 @@ def test_a_large_batch_is_shared_by_several_tasks(spark, tmp_path, monkeypatch):
     assert len(writing_tasks(tmp_path / "raw" / "data")) > 2 and table.records().count() == 1000
 
 
+def test_lines_of_a_compact_table_are_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(RawTable, "load_lines", lambda self, new, batch_id, ingest_ts: tasks.append(new.rdd.getNumPartitions()))
+    flows.load_lines(RawTable(spark, str(tmp_path / "raw")), lines(spark, "a", "b", "c").coalesce(1))
+    assert tasks[0] > 1
+
+
 def test_day_report_reads_only_its_days(spark, tmp_path):
     curated = spark.read.parquet(f"{tables('odd')}/curated_events.parquet")
     flows.write_daily_partitions(curated, str(tmp_path / "days"))
