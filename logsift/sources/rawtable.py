@@ -142,17 +142,17 @@ class RawTable:
         )
         sizes = data.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
         batches = {row["batch_id"]: row["n"] for row in sizes.toLocalIterator()}
-        if not batches:
-            return
         # a task writes few batches, and a large batch is shared by several tasks
         large = sizes.where(F.col("n") > TASK_ROWS)
         shares = F.coalesce(F.ceil(F.col("n") / F.lit(TASK_ROWS)), F.lit(1))
-        tasks = -(-len(batches) // TASK_BATCHES) + sum(batches.values()) // TASK_ROWS
+        tasks = max(1, -(-len(batches) // TASK_BATCHES) + sum(batches.values()) // TASK_ROWS)
         dealt = data.join(F.broadcast(large), "batch_id", "left").repartition(
             tasks, "batch_id", F.pmod(F.xxhash64("filename", "row_number"), shares))
         # tasks move their own files into place; the table counts as filled once its log is written
         (dealt.drop("n").write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
          .partitionBy("batch_id", "kind").parquet(f"{self.root}/data"))
+        if not batches:
+            return
         self._written.update(f"data/batch_id={batch_id}" for batch_id in batches)
         log = _counts(self._read("data", _DATA_SCHEMA), ["batch_id"]).withColumnRenamed("batch_id", "own_batch")
         self._write(log.withColumn("file_mtime", F.lit(None).cast("timestamp_ntz")), f"files/batch_id={max(batches)}", [])
