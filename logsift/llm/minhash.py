@@ -7,7 +7,9 @@ sets.
 
 ``near_duplicates`` joins texts on bands of equal values.  Where texts meet
 whose signatures do not rule out a link, the link is verified on the shingle
-sets themselves.  Each text is first tried with one other.  Texts that are
+sets themselves.  A sketch of each set bounds from below how many shingles two
+texts do not share, so pairs that cannot be alike enough are never verified and
+no link is lost.  Each text is first tried with one other.  Texts that are
 still in different groups then meet again and are tried with more, until no
 pair is left that could join two groups.
 
@@ -18,7 +20,7 @@ NULL included, have the same fingerprint and are alike.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,8 @@ AT_ONCE = 4096
 PAIRS_AT_ONCE = 1 << 16
 #: How far a signature may fall short of the likeness before a link is not verified.
 SLACK = 0.25
+#: The size of a set, and for each of 1,024 bins whether it holds an odd number of the set's shingles.
+SKETCH = np.dtype([("size", "<u4"), ("odd", "<u8", 16)])
 #: Each round tries a text with so many times more others than the last one.
 WIDER = 64
 FILTER_BITS = 1 << 23
@@ -61,8 +65,8 @@ def shingler(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], Iterator[np.
     return shingles
 
 
-def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
-    """A function from a text to its signature: one 16-bit number per permutation.
+def set_signer() -> Callable[[Iterable[np.ndarray]], np.ndarray]:
+    """A function from the hashes of shingles to their signature: one 16-bit number per permutation.
 
     The hash functions are (a x + b) mod 2^64 with a odd.  The least value of a
     long text starts with zeros, so all its bits are mixed before 16 are kept.
@@ -70,11 +74,10 @@ def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
     random = np.random.Generator(np.random.PCG64(11))
     a, b = random.integers(0, 2**64, (2, PERMUTATIONS, 1), np.uint64)
     a |= np.uint64(1)
-    shingles = shingler(shingle_words)
 
-    def sign(text: str) -> np.ndarray:
+    def sign(shingles: Iterable[np.ndarray]) -> np.ndarray:
         least = np.full(PERMUTATIONS, 2**64 - 1, np.uint64)
-        for part in shingles(text):
+        for part in shingles:
             np.minimum(least, (part * a + b).min(axis=1), out=least)
         mixed = (least ^ (least >> np.uint64(32))) * MIXER
         return ((mixed ^ (mixed >> np.uint64(29))) * MIXER >> np.uint64(48)).astype(">u2")
@@ -82,10 +85,41 @@ def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
     return sign
 
 
-def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def signer(shingle_words: int = SHINGLE_WORDS) -> Callable[[str], np.ndarray]:
+    """A function from a text to its signature."""
+    sign, shingles = set_signer(), shingler(shingle_words)
+    return lambda text: sign(shingles(text))
+
+
+def distinct_shingles(parts: Iterable[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The ``SKETCH`` of a set of shingles."""
+    bins = SKETCH["odd"].itemsize * 8
+    odd = np.bincount((shingles * MIXER >> np.uint64(40)).astype(np.int64) % bins, minlength=bins) & 1
+    return np.array((len(shingles), np.packbits(odd.astype(np.uint8)).view("<u8")), SKETCH)
+
+
+def may_be_alike(some: np.ndarray, one: np.ndarray, likeness: float) -> np.ndarray:
+    """Which of some sketches belong to sets that can be that alike to the set of another sketch.
+
+    A bin is odd in one set only if the two differ in it, so such bins are no
+    more than the shingles that only one of the sets has.  Sets of m and n
+    shingles with Jaccard likeness J have (m + n)(1 - J) / (1 + J) of these.
+    """
+    apart = np.bitwise_count(some["odd"] ^ one["odd"]).sum(axis=-1, dtype=np.int64)
+    apart = np.maximum(apart, np.abs(some["size"].astype(np.int64) - int(one["size"])))
+    return apart <= (some["size"].astype(np.int64) + int(one["size"])) * (1 - likeness) / (1 + likeness) + 1e-6
+
+
+def open_pairs(
+    cell: list[dict], agreement: float, tries: int, likeness: float = 0.0
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs in different groups whose signatures agree that far, at most ``tries`` from each text.
 
-    Texts of smaller groups are tried with those of larger ones.  ``last`` tells
+    With a ``likeness``, pairs whose sketches rule it out are left out.  Texts of smaller groups are tried with those of larger ones.  ``last`` tells
     the pair with which a text has used up its tries, so it may have more.
     The pairs of one text at a time are returned, as columns a, b and last.
     """
@@ -94,6 +128,7 @@ def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[tuple
     order = np.lexsort((marks, group, sizes[group]))
     group, marks = group[order], marks[order]
     signatures = np.stack([np.frombuffer(cell[i]["signature"], ">u2") for i in order])
+    sketches = np.stack([np.frombuffer(cell[i]["sketch"], SKETCH)[0] for i in order]) if likeness else None
     starts = np.maximum.accumulate(np.where(np.diff(group, prepend=-1) != 0, np.arange(len(cell)), 0))
     tried = np.zeros(len(cell), np.int64)
     left = np.arange(len(cell))
@@ -102,6 +137,8 @@ def open_pairs(cell: list[dict], agreement: float, tries: int) -> Iterator[tuple
         if not len(left):
             return
         near = left[(signatures[left] == signatures[hub]).mean(axis=1) >= agreement]
+        if likeness:
+            near = near[may_be_alike(sketches[near], sketches[hub], likeness)]
         tried[near] += 1
         yield np.minimum(marks[near], marks[hub]), np.maximum(marks[near], marks[hub]), tried[near] == tries
         left = left[tried[left] < tries]
@@ -125,7 +162,24 @@ def mark_filter(marks: DataFrame, bits: int = FILTER_BITS) -> Callable[[np.ndarr
     return passes
 
 
-def pairs_to_try(texts: DataFrame, roots: DataFrame | None, agreement: float, tries: int) -> DataFrame:
+def shared_bands(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bands that different texts share (``table``, ``key``, ``member``), and what is known of these members.
+
+    Both are saved, so that only texts that have company take part in the rounds that follow.
+    """
+    width = 2 * BAND_ROWS
+    bands = F.array(*[
+        F.struct(F.lit(i).alias("table"), F.xxhash64(F.substring("signature", 1 + i * width, width)).alias("key"))
+        for i in range(PERMUTATIONS // BAND_ROWS)
+    ])
+    entries = signed.select(F.inline(bands), F.col("mark").alias("member"))
+    shared = entries.groupBy("table", "key").agg(F.min("member").alias("least"), F.max("member").alias("most")).where("least < most")
+    entries = entries.join(shared.select("table", "key"), ["table", "key"]).distinct().checkpoint()
+    known = signed.withColumnRenamed("mark", "member").join(entries.select("member").distinct(), "member", "left_semi")
+    return entries, known.groupBy("member").agg(F.min("signature").alias("signature"), F.min("sketch").alias("sketch")).checkpoint()
+
+
+def pairs_to_try(entries: DataFrame, known: DataFrame, roots: DataFrame | None, likeness: float, tries: int) -> DataFrame:
     """Pairs (``a``, ``b``, ``last``) of texts that share a band and could join two groups."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +187,7 @@ def pairs_to_try(texts: DataFrame, roots: DataFrame | None, agreement: float, tr
         held, total = [], 0
         for batch in batches:
             for cell in batch.column("cell"):
-                for part in open_pairs(cell.as_py(), agreement, tries):
+                for part in open_pairs(cell.as_py(), likeness - SLACK, tries, likeness):
                     held.append(part)
                     total += len(part[0])
                     if total >= PAIRS_AT_ONCE:
@@ -143,19 +197,16 @@ def pairs_to_try(texts: DataFrame, roots: DataFrame | None, agreement: float, tr
             yield batch_of(held)
 
     if roots is None:
-        texts = texts.withColumn("root", F.col("mark"))
+        known = known.withColumn("root", F.col("member"))
     else:
-        texts = texts.join(roots.withColumnRenamed("vertex", "mark"), "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-    width = 2 * BAND_ROWS
-    bands = F.array(*[
-        F.struct(F.lit(i).alias("table"), F.xxhash64(F.substring("signature", 1 + i * width, width)).alias("key"))
-        for i in range(PERMUTATIONS // BAND_ROWS)
-    ])
-    entries = texts.select(F.inline(bands), F.col("mark").alias("member"), "root")
-    mixed = entries.groupBy("table", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    crowded = entries.drop("root").join(mixed.select("table", "key"), ["table", "key"])
-    known = texts.select(F.col("mark").alias("member"), "signature", "root")
-    members = crowded.join(known, "member").select("table", "key", F.struct(F.col("member").alias("mark"), "signature", "root").alias("member"))
+        known = known.join(roots.withColumnRenamed("vertex", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
+    members = entries.join(known, "member").select(
+        "table", "key", F.struct(F.col("member").alias("mark"), "signature", "sketch", "root").alias("member")
+    )
+    if roots is not None:
+        rooted = entries.join(known.select("member", "root"), "member")
+        mixed = rooted.groupBy("table", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+        members = members.join(mixed.select("table", "key"), ["table", "key"])
     found = shared_cells(members).mapInArrow(pairs, "a bigint, b bigint, last boolean")
     return found.groupBy("a", "b").agg(F.max("last").alias("last")).checkpoint()
 
@@ -170,7 +221,7 @@ def verified_links(rows: DataFrame, candidates: DataFrame, likeness: float) -> D
         for texts, places in batches:
             wanted = passes(np.stack(places)) if len(places) else []
             yield pd.Series([
-                np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles(text)])).view(np.int64) if use else None
+                distinct_shingles(shingles(text)).view(np.int64) if use else None
                 for text, use in zip(texts, wanted)
             ], dtype=object)
 
@@ -195,23 +246,27 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
     """
     ensure_checkpoint_dir(documents.sparkSession)
 
-    @F.pandas_udf("binary")
-    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sign = signer()
+    @F.pandas_udf("signature binary, sketch binary")
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        sign, shingles = set_signer(), shingler()
         for texts in batches:
-            yield pd.Series([sign(text).tobytes() for text in texts], dtype=object)
+            sets = (distinct_shingles(shingles(text)) for text in texts)
+            yield pd.DataFrame(
+                [(sign(own[at : at + AT_ONCE] for at in range(0, len(own), AT_ONCE)).tobytes(), sketch(own).tobytes()) for own in sets],
+                columns=["signature", "sketch"], dtype=object,
+            )
 
     rows = documents.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select("key.*", "text")
-    signed = rows.select("id", "mark", signature("text").alias("signature")).checkpoint()
-    texts = signed.groupBy("mark").agg(F.min("id").alias("smallest"), F.min("signature").alias("signature"))
+    signed = rows.select("id", "mark", prints("text").alias("prints")).select("id", "mark", "prints.*").checkpoint()
+    entries, known = shared_bands(signed)
 
-    tried = pairs_to_try(texts, None, likeness - SLACK, 1)
+    tried = pairs_to_try(entries, known, None, likeness, 1)
     links = verified_links(rows, tried, likeness)
     roots = connected_components(links)
     tries, more = 1, True
     while more:
         tries *= WIDER
-        candidates = pairs_to_try(texts, roots, likeness - SLACK, tries)
+        candidates = pairs_to_try(entries, known, roots, likeness, tries)
         more = candidates.agg(F.max("last")).first()[0]
         untried = candidates.join(tried, ["a", "b"], "left_anti").checkpoint()
         if not untried.isEmpty():
@@ -221,6 +276,7 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
                 roots = connected_components(links)
             tried = tried.union(untried)
 
+    texts = signed.groupBy("mark").agg(F.min("id").alias("smallest"))
     grouped = texts.join(roots, texts["mark"] == roots["vertex"], "left").select("mark", "smallest", F.coalesce("root", "mark").alias("root"))
     ids = grouped.groupBy("root").agg(F.min("smallest").alias("group_id"))
     return signed.select("id", "mark").distinct().join(grouped.join(ids, "root").select("mark", "group_id"), "mark")

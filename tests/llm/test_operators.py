@@ -245,6 +245,25 @@ def test_minhash_hands_over_pairs_of_one_text_at_a_time():
     assert {(a, b) for part in parts for a, b in zip(part[0].tolist(), part[1].tolist())} == {(a, b) for b in range(300) for a in range(b)}
 
 
+def test_minhash_sketches_never_rule_out_a_link():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 9, 150, 3_000, 40_000):
+        one = np.unique(random.integers(0, 2**64, size, np.uint64))
+        others = [np.union1d(one[: len(one) - cut], random.integers(0, 2**64, new, np.uint64)) for cut in range(0, size // 4 + 1, size // 40 + 1) for new in (0, cut, 2 * cut)]
+        alike = np.array([len(np.intersect1d(one, other)) >= 0.8 * len(np.union1d(one, other)) for other in others])
+        possible = minhash.may_be_alike(np.stack([minhash.sketch(other) for other in others]), minhash.sketch(one), 0.8)
+        assert possible[alike].all()
+
+
+def test_minhash_verifies_few_pairs_of_texts_that_are_not_alike_enough(spark, monkeypatch):
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"own{n}x{i}" if (i * 7 + n) % 50 == 0 else word for i, word in enumerate(words)) for n in range(50)]
+    verified, verify = [], minhash.verified_links
+    monkeypatch.setattr(minhash, "verified_links", lambda rows, pairs, likeness: verified.append(pairs.count()) or verify(rows, pairs, likeness))
+    groups = {row.id: row.group_id for row in minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert groups == {i: i for i in range(50)} and sum(verified) < 25
+
+
 def test_ascii_texts_split_like_any_other():
     import random
     import re
