@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_KEY = "logsift.work.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -43,6 +44,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """These rows, written to the checkpoint folder and read from there.
+
+    Unlike after a plain ``checkpoint``, the shuffled data behind them leaves
+    the disks at once, so a job of many steps holds that of one step at a time.
+    """
+    spark = frame.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        return frame.select("*").checkpoint()  # a new query, as the setting is read when one is made
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_KEY)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+
+
 def work_root(spark: SparkSession) -> str:
     value = spark.conf.get(WORK_DIR_KEY, None)
     if value:

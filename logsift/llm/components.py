@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.config import ensure_checkpoint_dir
+from logsift.config import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint folder; the loop ends when no label changes, which it must, as
     labels only fall.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("vertex")).agg(F.least(F.min("b"), F.first("a")).alias("root")).checkpoint()
+    both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = saved(both.groupBy(F.col("a").alias("vertex")).agg(F.least(F.min("b"), F.first("a")).alias("root")))
     while True:
         heard = (
             both.join(labels, both["b"] == labels["vertex"])
@@ -27,10 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         nearer = labels.join(heard, "vertex").select("vertex", F.col("root").alias("old"), F.least("root", "heard").alias("root"))
         # roots keep their own label, so only the others are looked up
         hops = nearer.where(F.col("vertex") != F.col("root")).select(F.col("vertex").alias("via"), F.col("root").alias("hop"))
-        following = (
+        following = saved(
             nearer.join(hops, nearer["root"] == hops["via"], "left")
             .select("vertex", "old", F.coalesce("hop", "root").alias("root"))
-            .checkpoint()
         )
         labels = following.select("vertex", "root")
         if following.where(F.col("old") != F.col("root")).isEmpty():

@@ -84,8 +84,9 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, and the smallest id among its near-duplicates."""
     documents = read_table(spark, tables_dir, "documents")
+    edited = minhash.edited_fingerprints(documents)
     groups = minhash.near_duplicates(documents).groupBy(F.col("id").alias("doc_id")).agg(F.min("group_id").alias("group_id"))
-    return minhash.edited_fingerprints(documents).join(groups, "doc_id", "left")
+    return edited.join(groups, "doc_id", "left")
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.config import ensure_checkpoint_dir
+from logsift.config import saved
 from logsift.llm.buckets import shared_cells
 from logsift.llm.components import connected_components
 from logsift.llm.passages import rolling_hasher
@@ -174,9 +174,9 @@ def shared_bands(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     ])
     entries = signed.select(F.inline(bands), F.col("mark").alias("member"))
     shared = entries.groupBy("table", "key").agg(F.min("member").alias("least"), F.max("member").alias("most")).where("least < most")
-    entries = entries.join(shared.select("table", "key"), ["table", "key"]).distinct().checkpoint()
+    entries = saved(entries.join(shared.select("table", "key"), ["table", "key"]).distinct())
     known = signed.withColumnRenamed("mark", "member").join(entries.select("member").distinct(), "member", "left_semi")
-    return entries, known.groupBy("member").agg(F.min("signature").alias("signature"), F.min("sketch").alias("sketch")).checkpoint()
+    return entries, saved(known.groupBy("member").agg(F.min("signature").alias("signature"), F.min("sketch").alias("sketch")))
 
 
 def pairs_to_try(entries: DataFrame, known: DataFrame, roots: DataFrame | None, likeness: float, tries: int) -> DataFrame:
@@ -208,7 +208,7 @@ def pairs_to_try(entries: DataFrame, known: DataFrame, roots: DataFrame | None,
         mixed = rooted.groupBy("table", "key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
         members = members.join(mixed.select("table", "key"), ["table", "key"])
     found = shared_cells(members).mapInArrow(pairs, "a bigint, b bigint, last boolean")
-    return found.groupBy("a", "b").agg(F.max("last").alias("last")).checkpoint()
+    return saved(found.groupBy("a", "b").agg(F.max("last").alias("last")))
 
 
 def verified_links(rows: DataFrame, candidates: DataFrame, likeness: float) -> DataFrame:
@@ -230,11 +230,10 @@ def verified_links(rows: DataFrame, candidates: DataFrame, likeness: float) -> D
     sets = sets.groupBy("mark").agg(F.min("shingles").alias("shingles"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     total = F.size("of_a") + F.size("of_b") - common
-    return (
+    return saved(
         candidates.join(sets.select(F.col("mark").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("mark").alias("b"), F.col("shingles").alias("of_b")), "b")
         .where(F.when(total == 0, 1.0).otherwise(common / total) >= likeness).select("a", "b")
-        .checkpoint()
     )
 
 
@@ -244,7 +243,6 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
     Columns: id (NULL as the largest number), mark (hash of the text) and
     group_id (the group's smallest id).
     """
-    ensure_checkpoint_dir(documents.sparkSession)
 
     @F.pandas_udf("signature binary, sketch binary")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -257,7 +255,7 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
             )
 
     rows = documents.select(row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select("key.*", "text")
-    signed = rows.select("id", "mark", prints("text").alias("prints")).select("id", "mark", "prints.*").checkpoint()
+    signed = saved(rows.select("id", "mark", prints("text").alias("prints")).select("id", "mark", "prints.*"))
     entries, known = shared_bands(signed)
 
     tried = pairs_to_try(entries, known, None, likeness, 1)
@@ -268,7 +266,7 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
         tries *= WIDER
         candidates = pairs_to_try(entries, known, roots, likeness, tries)
         more = candidates.agg(F.max("last")).first()[0]
-        untried = candidates.join(tried, ["a", "b"], "left_anti").checkpoint()
+        untried = saved(candidates.join(tried, ["a", "b"], "left_anti"))
         if not untried.isEmpty():
             found = verified_links(rows, untried, likeness)
             if not found.isEmpty():
@@ -283,7 +281,7 @@ def near_duplicates(documents: DataFrame, likeness: float = LIKENESS, id_col: st
 
 
 EDITED = (
-    "id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "id bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double"
 )
 
@@ -303,12 +301,12 @@ def compare_edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 edited = last_text[: len(last_text) - cut] + text[:cut]
                 changed = sign(edited)
                 rows.append((
-                    last_number, len(last_text), hashlib.sha256(edited.encode()).hexdigest(),
-                    last.tobytes().hex(), changed.tobytes().hex(), float((last == changed).mean()), float((last == signature).mean()),
+                    last_number, len(last_text), hashlib.sha256(edited.encode()).digest(),
+                    last.tobytes(), changed.tobytes(), float((last == changed).mean()), float((last == signature).mean()),
                 ))
             held = None if visitor else (number, text, signature)
         yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], pa.schema([
-            (n, pa.int64() if n in ("id", "n_chars") else pa.float64() if n.startswith("near") else pa.string()) for n in names
+            (n, pa.int64() if n in ("id", "n_chars") else pa.float64() if n.startswith("near") else pa.binary()) for n in names
         ]))
 
 
@@ -319,7 +317,8 @@ def edited_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col:
     document is that with the next larger id, for the last one the first.
     Documents are dealt out by ranges of ids; the first one of each range also
     visits the range before it, so only one id per range reaches the driver.
-    A NULL id comes last; rows with equal ids follow each other by text.
+    A NULL id comes last; rows with equal ids follow each other by text.  The
+    results are saved, so the sorted texts take no disk once they are compared.
     """
     rows = documents.select(
         F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
@@ -338,11 +337,12 @@ def edited_fingerprints(documents: DataFrame, id_col: str = "doc_id", text_col:
             for k, first in zip(own, (firsts[own] == ids).astype(int))
         ], dtype=object)
 
-    return (
+    compared = saved(
         rows.select("id", "text", F.inline(places("id")))
         .repartitionById(parts, F.col("range"))
         .sortWithinPartitions("range", "visitor", "id", "text")
         .select("visitor", "id", "text")
         .mapInArrow(compare_edited, EDITED)
-        .select(F.nullif("id", F.lit(2**63 - 1)).alias("doc_id"), *[field.split()[0] for field in EDITED.split(", ")[1:]])
     )
+    digits = [F.lower(F.hex(name)).alias(name) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    return compared.select(F.nullif("id", F.lit(2**63 - 1)).alias("doc_id"), "n_chars", *digits, "near_edited", "near_next")
