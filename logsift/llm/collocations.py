@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.config import ensure_checkpoint_dir
+from logsift.config import saved
 
 LONGEST = 4
 BYTES_AT_ONCE = 1 << 21
@@ -144,7 +144,7 @@ def _frequent(texts: DataFrame, least: int, marked=None) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64), "n": n})
 
     counts = texts.mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= least).select("hash").checkpoint()
+    return saved(counts.where(F.col("n") >= least).select("hash"))
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -213,9 +213,8 @@ def collocations(
     occurrences or more.  Ties of scores go to the larger ``a``, then to the
     smaller phrase in byte order.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    stripes = merged_stripes(texts, least).checkpoint()
+    stripes = saved(merged_stripes(texts, least))
     words = stripes.where("next = ''").select("lang", F.col("n").alias("words"))
     known = stripes.where("next <> ''").select("lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase"), "n", "prefix")
     phrases = known.where("prefix <> ''").select("lang", "phrase", F.col("n").alias("a"))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from logsift.llm import minhash
+from logsift.llm import collocations, minhash
 
 
 def shuffled_bytes(spark):
@@ -14,7 +14,7 @@ def shuffled_bytes(spark):
     return sum(path.stat().st_size for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*"))
 
 
-@pytest.mark.parametrize("operator", [minhash.edited_fingerprints])
+@pytest.mark.parametrize("operator", [minhash.edited_fingerprints, collocations.collocations])
 def test_shuffled_data_leave_the_disk_with_their_step(spark, operator):
     draw = random.Random(3)
     texts = [" ".join(f"{draw.getrandbits(40):x}" for _ in range(500)) for _ in range(200)]
