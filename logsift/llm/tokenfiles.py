@@ -27,6 +27,7 @@ import re
 import struct
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,12 +51,14 @@ REMEMBERED = 1 << 17
 LONGEST = 48
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_path: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to the ids of each (32-bit numbers), the same as the tokenizers library gives.
 
     A space between two other characters always starts a new piece of a
     byte-level BPE, so the library's model is asked once for each new word.
-    The first REMEMBERED short words are kept for later calls.
+    The first REMEMBERED short words are kept for later calls, and the function
+    itself for later tasks of the same process.
     """
     from tokenizers import Tokenizer
 
@@ -79,7 +82,7 @@ def encoder(tokenizer_path: str) -> Callable[[list[str | None]], list[bytes]]:
     def encode(texts: list[str | None]) -> list[bytes]:
         special = {i for i, text in enumerate(texts) if text and any(token in text for token in added)}
         words = [[] if i in special else words_of(text or "") for i, text in enumerate(texts)]
-        new = set().union(*words) - known.keys()
+        new = set().union(*words).difference(known)
         pieces = {word: (split_ascii if word.isascii() else split_any)(word) for word in new}
         ids = {piece: piece_ids(piece) for piece in set().union(*pieces.values())}
         known.update((word, b"".join(map(ids.__getitem__, own))) for word, own in pieces.items())

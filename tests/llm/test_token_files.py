@@ -51,3 +51,7 @@ def test_an_empty_table_gives_an_empty_folder(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     tokenfiles.write_tokens(spark.createDataFrame([], SCHEMA), TOKENIZER, folder)
     assert tokenfiles.with_starts(tokenfiles.read_tokens(spark, folder), folder).collect() == []
+
+
+def test_later_tasks_of_a_process_use_the_words_it_knows():
+    assert tokenfiles.encoder(TOKENIZER) is tokenfiles.encoder(TOKENIZER)
